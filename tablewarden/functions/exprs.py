@@ -64,9 +64,9 @@ def ci_equal(col: Column, value: str) -> Column:
 
 
 # A single-quoted literal, with an optional N prefix; '' inside belongs to it.
-QUOTED_LITERAL = r"[Nn]?'(?:[^']|'')*'"
+QUOTED_LITERAL = r"[Nn]?'[^']*(?:''[^']*)*'"
 # A run of digits that does not continue a word (letter, digit or underscore).
-NUMBER_LITERAL = r"(?<![\p{L}\p{N}_])\p{Nd}+"
+NUMBER_LITERAL = r"(?<![\p{L}0-9_])[0-9]+"
 
 
 def fingerprint(text: Column) -> Column:
