@@ -57,21 +57,14 @@ def count_rows(row_groups: DataFrame) -> DataFrame:
                  .cast("long").alias("row_count")))
 
 
-def layout_health(row_groups: DataFrame, target_rows: int = IDEAL_ROWS,
-                  large_rows: int = LARGE_TABLE_ROWS,
-                  distributions: int = DISTRIBUTIONS) -> DataFrame:
-    """Nine counts and three fragmentation measures per table partition.
-
-    ``fragmentation_density`` compares the integer mean compressed group with
-    the ideal one (a full group for large tables, else the largest group);
-    ``fragmentation_deletes`` and ``fragmentation_open`` are shares of one
-    group per distribution and may exceed 100.
-    """
-    g = distinct_row_groups(row_groups, LIVE_STATES)
+def health_aggregates(groups: DataFrame) -> DataFrame:
+    """Per table partition: the sums, counts and maximum that layout health
+    is computed from. All are mergeable, so they also run as a streaming
+    aggregation or over partial results."""
     is_open = F.col("state") == OPEN
     is_comp = F.col("state") == COMPRESSED
     zero = F.lit(0).cast("long")
-    agg = g.groupBy(*PART_KEYS).agg(
+    return groups.groupBy(*PART_KEYS).agg(
         F.sum("total_rows").cast("long").alias("row_count"),
         F.count(F.lit(1)).alias("row_group_count"),
         F.sum(F.when(is_comp, F.col("deleted_rows")).otherwise(zero)).cast("long")
@@ -86,6 +79,20 @@ def layout_health(row_groups: DataFrame, target_rows: int = IDEAL_ROWS,
         .alias("compressed_row_count"),
         F.max(F.when(is_comp, F.col("total_rows"))).alias("compressed_row_max"),
     )
+
+
+HEALTH_COLUMNS = [*PART_KEYS, "row_count", "row_group_count", "deleted_row_count",
+                  "open_deleted_row_count", "open_row_count", "open_rowgroup_count",
+                  "compressed_rowgroup_count", "compressed_row_count", "compressed_row_max",
+                  "compressed_row_avg", "fragmentation_density", "fragmentation_deletes",
+                  "fragmentation_open"]
+
+
+def health_measures(agg: DataFrame, target_rows: int = IDEAL_ROWS,
+                    large_rows: int = LARGE_TABLE_ROWS,
+                    distributions: int = DISTRIBUTIONS) -> DataFrame:
+    """Mean group size and the three fragmentation measures from
+    ``health_aggregates`` output."""
     has_c = F.col("compressed_rowgroup_count") > 0
     avg = F.when(has_c, int_div(F.col("compressed_row_count"),
                                 F.col("compressed_rowgroup_count")))
@@ -101,12 +108,21 @@ def layout_health(row_groups: DataFrame, target_rows: int = IDEAL_ROWS,
                         units_to_decimal(ratio_units(F.col("deleted_row_count"), per_dist, 4), 2))
             .withColumn("fragmentation_open",
                         units_to_decimal(ratio_units(F.col("open_row_count"), per_dist, 4), 2))
-            .select(*PART_KEYS, "row_count", "row_group_count", "deleted_row_count",
-                    "open_deleted_row_count", "open_row_count", "open_rowgroup_count",
-                    "compressed_rowgroup_count", "compressed_row_count",
-                    "compressed_row_max", "compressed_row_avg",
-                    "fragmentation_density", "fragmentation_deletes",
-                    "fragmentation_open"))
+            .select(*HEALTH_COLUMNS))
+
+
+def layout_health(row_groups: DataFrame, target_rows: int = IDEAL_ROWS,
+                  large_rows: int = LARGE_TABLE_ROWS,
+                  distributions: int = DISTRIBUTIONS) -> DataFrame:
+    """Nine counts and three fragmentation measures per table partition.
+
+    ``fragmentation_density`` compares the integer mean compressed group with
+    the ideal one (a full group for large tables, else the largest group);
+    ``fragmentation_deletes`` and ``fragmentation_open`` are shares of one
+    group per distribution and may exceed 100.
+    """
+    agg = health_aggregates(distinct_row_groups(row_groups, LIVE_STATES))
+    return health_measures(agg, target_rows, large_rows, distributions)
 
 
 DEFAULT_DENSITY = 25

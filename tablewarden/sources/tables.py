@@ -16,9 +16,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
 
 
-def read_stream(spark: SparkSession, path: str, name: str,
-                max_files_per_trigger: int = 1) -> DataFrame:
-    """Open a file stream of Parquet files with the table's declared schema."""
-    return (spark.readStream.schema(TABLES[name])
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(path))
+def read_stream(spark: SparkSession, folder: str, name: str,
+                max_files_per_trigger: int | None = None,
+                pattern: str | None = None) -> DataFrame:
+    """A file stream of the table's Parquet files arriving in ``folder``,
+    read with the table's declared schema. ``pattern`` picks the files
+    (default ``<name>*.parquet``)."""
+    reader = (spark.readStream.schema(TABLES[name])
+              .option("pathGlobFilter", pattern or f"{name}*.parquet"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
