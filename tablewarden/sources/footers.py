@@ -89,3 +89,26 @@ def scan_row_groups(spark: SparkSession, path: str, deletes: Column | None = Non
     state = F.when(F.col("file_rows") <= small_rows, F.lit(1)).otherwise(F.lit(3))
     return with_deleted.select("partition", "file", "group_index", state.alias("state"),
                                "total_rows", "deleted_rows", "bytes")
+
+
+def row_group_export(spark: SparkSession, tables: dict, small_rows: int = SMALL_ROWS) -> DataFrame:
+    """Row groups of several tables in the export's shape, from their footers.
+
+    ``tables`` maps object_id to an object with ``path``, ``deletes`` and
+    optional ``schema_name`` / ``table_name`` attributes.
+    """
+    frames = []
+    for object_id, ref in tables.items():
+        g = scan_row_groups(spark, ref.path, getattr(ref, "deletes", None), small_rows)
+        frames.append(g.select(
+            F.lit(object_id).cast("long").alias("object_id"),
+            F.lit(getattr(ref, "schema_name", None)).cast("string").alias("schema_name"),
+            F.lit(getattr(ref, "table_name", None)).cast("string").alias("table_name"),
+            "partition", F.lit(None).cast("int").alias("distribution_id"), "file",
+            "group_index", "state", "total_rows", "deleted_rows", "bytes",
+            F.lit(None).cast("long").alias("file_bytes"),
+            F.current_timestamp().alias("snapshot_time")))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
