@@ -35,3 +35,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str],
         for k in keys:
             joined = joined.withColumn(k, F.coalesce(left[k], F.col(f"__r_{k}")))
     return joined.drop(*[f"__r_{k}" for k in keys])
+
+
+def literal_rows(spark, rows: list[tuple], schema) -> DataFrame:
+    """A small DataFrame of literal rows built inside the JVM (a local
+    relation), so reading it needs no Python worker."""
+    from pyspark.sql.types import StructType
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    if not rows:
+        return spark.createDataFrame([], schema)
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
+                          for v, f in zip(row, schema.fields)]) for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs))).select(
+        *[F.col(f.name) for f in schema.fields])

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.window import Window
 
+from tablewarden.functions.frames import literal_rows
+
 
 def weight_before(df: DataFrame, order_col: str, weight_col: str,
                   parts: int | None = None, out: str = "weight_before") -> DataFrame:
@@ -35,7 +37,7 @@ def weight_before(df: DataFrame, order_col: str, weight_col: str,
         offsets.append((p, running))
         running += totals[p] or 0
     schema = StructType([StructField("_opart", LongType()), StructField("_offset", LongType())])
-    off = F.broadcast(spark.createDataFrame([(int(p), int(o)) for p, o in offsets], schema))
+    off = F.broadcast(literal_rows(spark, [(int(p), int(o)) for p, o in offsets], schema))
     within = Window.partitionBy("_part").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, -1)
     return (ranged.withColumn("_in", F.coalesce(F.sum(weight_col).over(within), F.lit(0)))

@@ -35,17 +35,23 @@ LIVE_STATES = (OPEN, COMPRESSED)
 PART_KEYS = ["object_id", "partition"]
 
 
-def distinct_row_groups(row_groups: DataFrame, states=None) -> DataFrame:
-    """Row groups with exported repeats removed.
+GROUP_COLUMNS = ["object_id", "partition", "file", "group_index", "state", "total_rows",
+                 "deleted_rows"]
 
-    A row group is identified by ``(file, group_index)``; repeats are exact
-    copies. Hashing by file keeps every group of a file in one task, so later
-    per-file work needs no further shuffle.
+
+def distinct_row_groups(row_groups: DataFrame, states=None, columns=None) -> DataFrame:
+    """Row groups with exported repeats counted once.
+
+    Repeats are exact copies, so a key-only ``distinct`` (a hash aggregate)
+    drops them; ``(file, group_index)`` is always kept, so distinct groups
+    stay apart. Hashing by file first keeps every group of a file in one
+    task, so later per-file work needs no further shuffle.
     """
     rg = row_groups
     if states is not None:
         rg = rg.filter(F.col("state").isin(list(states)))
-    return rg.repartition("file").dropDuplicates(["file", "group_index"])
+    cols = list(dict.fromkeys(["file", "group_index"] + list(columns or GROUP_COLUMNS)))
+    return rg.select(*cols).repartition("file").distinct()
 
 
 def count_rows(row_groups: DataFrame) -> DataFrame:
@@ -204,7 +210,8 @@ def trim_reasons(row_groups: DataFrame, target_rows: int = IDEAL_ROWS) -> DataFr
 def table_sizes(row_groups: DataFrame) -> DataFrame:
     """Rows and reserved, used, data, index and unused space per file in KB,
     with MB, GB and TB in decimal steps of 1000."""
-    g = distinct_row_groups(row_groups, (OPEN, CLOSED, COMPRESSED))
+    g = distinct_row_groups(row_groups, (OPEN, CLOSED, COMPRESSED),
+                            GROUP_COLUMNS + ["distribution_id", "file_bytes", "bytes"])
     per_file = g.groupBy("file").agg(
         F.max("object_id").alias("object_id"),
         F.max("partition").alias("partition"),
@@ -226,7 +233,7 @@ def distribution_skew(row_groups: DataFrame,
                       distributions: int = DISTRIBUTIONS) -> DataFrame:
     """How unevenly each table's live rows spread over its distributions;
     a distribution with no group counts as 0 rows."""
-    g = distinct_row_groups(row_groups, LIVE_STATES).filter(
+    g = distinct_row_groups(row_groups, LIVE_STATES, GROUP_COLUMNS + ["distribution_id"]).filter(
         F.col("distribution_id").between(1, distributions))
     per_dist = g.groupBy("object_id", "distribution_id").agg(
         F.sum(F.col("total_rows") - F.col("deleted_rows")).cast("long").alias("rows"))
@@ -325,7 +332,8 @@ def table_health_summary(catalog: DataFrame, row_groups: DataFrame,
     that need a layout action, and whether its statistics need an update."""
     tables = catalog.filter(F.upper("table_type") == "CLUSTERED COLUMNSTORE").select(
         "object_id", "schema_name", "table_name")
-    live = (distinct_row_groups(row_groups, LIVE_STATES).groupBy("object_id").agg(
+    live = (distinct_row_groups(row_groups, LIVE_STATES, GROUP_COLUMNS + ["bytes"])
+            .groupBy("object_id").agg(
         F.sum(F.col("total_rows") - F.col("deleted_rows")).cast("long").alias("live_rows"),
         F.sum("bytes").cast("long").alias("total_bytes")))
     fix = (recommend_compaction(layout_health(row_groups)).groupBy("object_id")

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
+from tablewarden.functions.frames import literal_rows
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -69,7 +71,7 @@ def parse_spec(spec: str | None) -> list[Rule]:
 def _rules_frame(spark: SparkSession, rules: list[Rule]) -> DataFrame:
     rows = [(r.include, r.schema.lower(), r.table.lower(),
              None if r.column is None else r.column.lower()) for r in rules]
-    return F.broadcast(spark.createDataFrame(rows, RULE_SCHEMA))
+    return F.broadcast(literal_rows(spark, rows, RULE_SCHEMA))
 
 
 def _like(value: str, pattern: str) -> F.Column:
