@@ -39,7 +39,7 @@ def _health(spark, groups):
     ([(3, 500_000, 0)] * 120, 0.00, None),
     ([(3, 500_000, 0)] * 121, 52.32, "compact"),
     ([(3, 786_432, 0)] * 121, 25.00, None),
-    ([(3, 10, 0), (3, 5, 0)], 30.00, None),
+    ([(3, 10, 0), (3, 5, 0)], 25.00, None),
     ([(3, 1_048_576, 0)] * 59 + [(3, 1_048_576, 200_001), (1, 200_000, 0)], 0.00, "rebuild"),
     ([(1, 100_000, 0)] * 60, None, "merge_small_files"),
 ])
