@@ -197,8 +197,11 @@ def trim_reasons(row_groups: DataFrame, target_rows: int = IDEAL_ROWS) -> DataFr
     g = distinct_row_groups(row_groups)
     by_file = g.withColumn("last_index",
                            F.max("group_index").over(Window.partitionBy("file")))
-    part_rows = (g.filter(F.col("state").isin(list(LIVE_STATES)))
-                 .groupBy(*PART_KEYS).agg(F.sum("total_rows").alias("part_rows")))
+    # a conditional sum (not a filter) keeps this branch's plan identical to
+    # the one above, so Spark reuses its exchange instead of scanning again
+    live = F.col("state").isin(list(LIVE_STATES))
+    part_rows = g.groupBy(*PART_KEYS).agg(
+        F.sum(F.when(live, F.col("total_rows"))).alias("part_rows"))
     comp = by_file.filter(F.col("state") == COMPRESSED)
     j = join_null_safe(comp, part_rows, PART_KEYS, "left")
     reason = (F.when(F.col("total_rows") >= target_rows, "NO_TRIM")
