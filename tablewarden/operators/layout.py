@@ -476,3 +476,29 @@ FROM table_catalog c
 LEFT JOIN live USING (object_id) LEFT JOIN fix USING (object_id) LEFT JOIN drift USING (object_id)
 WHERE upper(c.table_type) = 'CLUSTERED COLUMNSTORE'
 """
+
+
+def table_space_summary(row_groups: DataFrame) -> DataFrame:
+    """Per table: files, row groups, rows and reserved, data and index space
+    in GB (KB divided by 10**6, as the per-file report does)."""
+    files = table_sizes(row_groups)
+    groups = (distinct_row_groups(row_groups, (OPEN, CLOSED, COMPRESSED))
+              .groupBy("object_id").agg(F.count(F.lit(1)).alias("row_groups")))
+    per_table = files.groupBy("object_id").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("row_count").cast("long").alias("row_count"),
+        (F.sum("reserved_kb") / 1_000_000).alias("reserved_gb"),
+        (F.sum("data_kb") / 1_000_000).alias("data_gb"),
+        (F.sum("index_kb") / 1_000_000).alias("index_gb"))
+    return per_table.join(groups, "object_id").select(
+        "object_id", "files", "row_groups", "row_count", "reserved_gb", "data_gb", "index_gb")
+
+
+TABLE_SPACE_SUMMARY_SQL = f"""
+WITH f AS ({TABLE_SIZES_SQL}),
+g AS (SELECT object_id, COUNT(*) AS row_groups
+      FROM (SELECT DISTINCT * FROM row_groups WHERE state IN (1, 2, 3)) GROUP BY object_id)
+SELECT object_id, COUNT(*) AS files, MAX(g.row_groups) AS row_groups,
+       CAST(SUM(row_count) AS BIGINT) AS row_count, SUM(reserved_kb) / 1000000 AS reserved_gb,
+       SUM(data_kb) / 1000000 AS data_gb, SUM(index_kb) / 1000000 AS index_gb
+FROM f JOIN g USING (object_id) GROUP BY object_id
+"""

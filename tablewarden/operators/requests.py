@@ -321,3 +321,44 @@ SELECT request_id, fingerprint, total_elapsed_time, median_ms,
        CASE WHEN median_ms <> 0 THEN total_elapsed_time / median_ms END AS ratio
 FROM d JOIN m USING (fingerprint) WHERE total_elapsed_time > 10 * median_ms
 """
+
+
+def request_queue_wait(requests: DataFrame) -> DataFrame:
+    """Per resource class: requests, requests still queued (not started),
+    and mean and longest wait from submit to start in ms."""
+    wait = ((F.unix_micros("start_time") - F.unix_micros("submit_time")) / F.lit(1000.0))
+    return requests.groupBy("resource_class").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("start_time").isNull()).alias("queued"),
+        F.avg(wait).alias("avg_wait_ms"), F.max(wait).alias("max_wait_ms"))
+
+
+def data_movement_share(steps: DataFrame) -> DataFrame:
+    """Per request: total step time and the share spent moving data
+    (move operations or steps on the data-movement service)."""
+    moving = (F.col("operation_type").contains("Move")) | (F.col("location_type") == "DMS")
+    g = steps.groupBy("request_id").agg(
+        F.sum("total_elapsed_time").cast("long").alias("step_time_ms"),
+        F.sum(F.when(moving, F.col("total_elapsed_time")).otherwise(F.lit(0))).cast("long")
+        .alias("movement_ms"))
+    return g.withColumn("movement_pct", F.when(
+        F.col("step_time_ms") != 0,
+        F.lit(100.0) * F.col("movement_ms") / F.col("step_time_ms")))
+
+
+REQUEST_QUEUE_WAIT_SQL = """
+SELECT resource_class, COUNT(*) AS requests, COUNT(*) FILTER (WHERE start_time IS NULL) AS queued,
+       AVG((epoch_us(start_time) - epoch_us(submit_time)) / 1000.0) AS avg_wait_ms,
+       MAX((epoch_us(start_time) - epoch_us(submit_time)) / 1000.0) AS max_wait_ms
+FROM exec_requests GROUP BY resource_class
+"""
+
+DATA_MOVEMENT_SHARE_SQL = """
+SELECT request_id, CAST(SUM(total_elapsed_time) AS BIGINT) AS step_time_ms,
+       CAST(COALESCE(SUM(total_elapsed_time) FILTER (
+         WHERE operation_type LIKE '%Move%' OR location_type = 'DMS'), 0) AS BIGINT) AS movement_ms,
+       CASE WHEN SUM(total_elapsed_time) <> 0 THEN 100.0 * COALESCE(SUM(total_elapsed_time) FILTER (
+         WHERE operation_type LIKE '%Move%' OR location_type = 'DMS'), 0) / SUM(total_elapsed_time) END
+         AS movement_pct
+FROM request_steps GROUP BY request_id
+"""

@@ -71,3 +71,8 @@ def table_health_summary(spark: SparkSession, folder: str) -> DataFrame:
     rg = _rg(spark, folder)
     drift = dr.table_drift(read_table(spark, folder, "recorded_counts"), lay.count_rows(rg))
     return lay.table_health_summary(read_table(spark, folder, "table_catalog"), rg, drift)
+
+
+def table_space_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Space per table."""
+    return lay.table_space_summary(_rg(spark, folder))

@@ -129,3 +129,11 @@ def command_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def predict_command_duration(spark: SparkSession, folder: str) -> DataFrame:
     return cmd.predict_command_duration(_log(spark, folder))
+
+
+def request_queue_wait(spark: SparkSession, folder: str) -> DataFrame:
+    return req.request_queue_wait(read_table(spark, folder, "exec_requests"))
+
+
+def data_movement_share(spark: SparkSession, folder: str) -> DataFrame:
+    return req.data_movement_share(read_table(spark, folder, "request_steps"))

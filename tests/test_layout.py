@@ -17,6 +17,7 @@ CASES = [
     (jobs.distribution_skew, lay.DISTRIBUTION_SKEW_SQL),
     (jobs.compaction_savings, lay.COMPACTION_SAVINGS_SQL),
     (jobs.table_health_summary, lay.TABLE_HEALTH_SUMMARY_SQL),
+    (jobs.table_space_summary, lay.TABLE_SPACE_SUMMARY_SQL),
 ]
 
 

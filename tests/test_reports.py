@@ -43,6 +43,8 @@ CASES = [
     (wl.plan_regressions, qs.PLAN_REGRESSIONS_SQL),
     (wl.runtime_trend_daily, qs.RUNTIME_TREND_DAILY_SQL),
     (wl.command_history, cmd.COMMAND_HISTORY_SQL),
+    (wl.request_queue_wait, req.REQUEST_QUEUE_WAIT_SQL),
+    (wl.data_movement_share, req.DATA_MOVEMENT_SHARE_SQL),
     (wl.interrupted_commands, cmd.INTERRUPTED_COMMANDS_SQL),
     (wl.maintenance_run_summary, cmd.MAINTENANCE_RUN_SUMMARY_SQL),
 ]
