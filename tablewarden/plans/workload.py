@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewarden.operators import commands as cmd
 from tablewarden.operators import query_store as qs
 from tablewarden.operators import requests as req
+from tablewarden.session import workspace
 from tablewarden.sources.tables import read_table
 
 AS_OF = "2024-04-01 00:00:00"
@@ -111,8 +113,12 @@ def _log(spark, folder):
     return read_table(spark, folder, "command_log")
 
 
-def command_history(spark: SparkSession, folder: str) -> DataFrame:
-    return cmd.command_history(_log(spark, folder))
+def command_history(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Fold the command log into a command table (upsert by run and seq) and
+    return it, latest start first."""
+    table = table or workspace(spark, "command_table")
+    stored = cmd.upsert_commands(spark, _log(spark, folder), table)
+    return stored.select(*cmd.HISTORY_COLUMNS).orderBy(F.col("start_time").desc(), "run_id", "seq")
 
 
 def interrupted_commands(spark: SparkSession, folder: str) -> DataFrame:

@@ -137,3 +137,59 @@ def test_failed_command_is_logged_and_next_runs(spark):
     hist = cmd.command_history(spark.read.parquet(log)).collect()
     assert {r["status"] for r in hist} == {"failed", "succeeded"}
     assert all(r["error_message"] for r in hist if r["status"] == "failed")
+
+
+def test_command_upsert_is_idempotent(spark, small_folder):
+    log = read_table(spark, small_folder, "command_log")
+    table = os.path.join(tempfile.mkdtemp(prefix="tw-cmd-", dir="/tmp"), "commands")
+    starts = log.filter(F.col("end_time").isNull())
+    first = cmd.upsert_commands(spark, starts, table)
+    assert {r["status"] for r in first.collect()} == {"interrupted"}
+    cmd.upsert_commands(spark, log, table)
+    again = cmd.upsert_commands(spark, log, table)
+    cols = cmd.HISTORY_COLUMNS
+    want = Counter(tuple(r) for r in cmd.command_history(log).select(*cols).collect())
+    assert Counter(tuple(r) for r in again.select(*cols).collect()) == want
+
+
+def test_stats_job_executes(spark):
+    from tablewarden.operators import drift as dr
+    from tablewarden.operators import layout as lay
+    from tablewarden.schemas import RECORDED_COUNTS, STAT_CATALOG
+    base = tempfile.mkdtemp(prefix="tw-stats-", dir="/tmp")
+    rows = [(i, 1 + i % 3, None if i % 5 == 0 else i % 4, 20200101 + i % 20, i % 5,
+             Decimal(i) / 8, dt.date(2020, 1, 1 + i % 20), i // 50) for i in range(3000)]
+    path = os.path.join(base, "fact")
+    _fragmented(spark, path, rows)
+    refs = {1: mt.TableRef(path, ["load_year"])}
+    refs[1].schema_name, refs[1].table_name = "dbo", "fact"
+    catalog = spark.createDataFrame(
+        [(1, "dbo", "fact", "CLUSTERED COLUMNSTORE", "ROUND_ROBIN", None, "load_year", None,
+          [c.name for c in FINANCE_FACTS.fields], dt.datetime(2024, 1, 1))], TABLE_CATALOG)
+    recorded = spark.createDataFrame([(1, "dbo", "fact", None, 1000, dt.datetime(2024, 1, 1))],
+                                     RECORDED_COUNTS)
+    stats = spark.createDataFrame(
+        [(1, "dbo", "fact", 1, "a1", True, False, None, None, ["date_key"]),
+         (1, "dbo", "fact", 2, "u1", False, True, None, None, ["date_key", "amount"])],
+        STAT_CATALOG)
+    groups = row_group_export(spark, refs)
+    kw = dict(tables=refs, log_path=f"{base}/log", profile_path=f"{base}/profiles",
+              recorded_path=f"{base}/recorded", stats_path=f"{base}/stats")
+    queue = mt.optimize_stats(spark, catalog, stats, recorded, groups,
+                              spec="ALL, %.%.date_key", drop_overlapping=True, execute=True,
+                              **kw).collect()
+    assert {r["statistics_name"] for r in queue} == {"ALL", "a1", "u1"}
+    profiles = spark.read.parquet(f"{base}/profiles")
+    assert profiles.select("object_id").distinct().count() == 1
+    assert profiles.filter("column_name = 'account_key'").first()["row_count"] == 3000
+    saved = spark.read.parquet(f"{base}/recorded")
+    after = dr.table_drift(saved, lay.count_rows(groups)).first()
+    assert float(after["stats_difference_percent"]) == 0
+    log = cmd.command_history(spark.read.parquet(f"{base}/log")).collect()
+    kinds = Counter(r["command_type"] for r in log)
+    assert kinds == {"UPDATE_STATISTICS": 3, "DROP_STATISTICS": 1}
+    assert all(r["status"] == "succeeded" for r in log)
+    assert {r["stat_name"] for r in spark.read.parquet(f"{base}/stats").collect()} == {"u1"}
+    dry_base = tempfile.mkdtemp(prefix="tw-dry-", dir="/tmp")
+    mt.optimize_stats(spark, catalog, stats, recorded, groups, log_path=f"{dry_base}/log")
+    assert os.listdir(dry_base) == []
