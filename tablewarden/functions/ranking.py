@@ -2,7 +2,7 @@
 
 A global ``Window.orderBy`` moves every row to one task. Instead rows are
 range-partitioned by the key, each partition keeps its own running total, and
-a per-partition offset (one number per partition, collected to the driver)
+a per-partition offset (one number per partition, collected to the Spark driver)
 is added back through a broadcast join of at most ``parts`` rows.
 """
 

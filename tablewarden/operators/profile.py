@@ -241,7 +241,7 @@ def ascending_key_gap(df: DataFrame, column: str, cutoff) -> DataFrame:
         "rows_above", "distinct_above", "newest")
 
 
-# Column order of the fact table the reference SQL below profiles.
+# Column order of the fact table, as the SQL checks below profile it.
 FACT_COLUMNS = ["account_key", "scenario_key", "department_group_key", "date_key",
                 "organization_key", "amount", "entry_date", "lineage_key"]
 
