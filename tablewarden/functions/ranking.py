@@ -8,7 +8,7 @@ is added back through a broadcast join of at most ``parts`` rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.window import Window
@@ -16,31 +16,53 @@ from pyspark.sql.window import Window
 from tablewarden.functions.frames import literal_rows
 
 
-def weight_before(df: DataFrame, order_col: str, weight_col: str,
-                  parts: int | None = None, out: str = "weight_before") -> DataFrame:
-    """Add ``out``: the sum of ``weight_col`` over rows whose ``order_col``
-    is smaller. ``order_col`` must be unique (for example after a group-by).
-
-    The range-partitioned frame is checkpointed so the partition each row
-    landed in is fixed before offsets are computed from it.
-    """
+def _range_parts(df: DataFrame, order: list[Column], parts: int | None) -> DataFrame:
+    """Rows range-partitioned by ``order`` with their partition id, checkpointed
+    so the partition each row landed in is fixed before offsets are computed."""
     spark = df.sparkSession
     if parts is None:
         parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(parts, order_col)
-              .withColumn("_part", F.spark_partition_id())
-              .checkpoint(eager=True))
+    return (df.repartitionByRange(parts, *order)
+            .withColumn("_part", F.spark_partition_id())
+            .checkpoint(eager=True))
+
+
+def running_total(df: DataFrame, order: list[Column], weight: Column, out: str,
+                  inclusive: bool = True, parts: int | None = None) -> DataFrame:
+    """Add ``out``: the sum of ``weight`` over the rows before each row in
+    ``order`` (and the row itself when ``inclusive``). Rows that tie on
+    ``order`` are taken in an arbitrary but fixed order, as ``row_number``
+    takes them."""
+    spark = df.sparkSession
+    ranged = _range_parts(df, order, parts)
     totals = {r["_part"]: r["w"] for r in
-              ranged.groupBy("_part").agg(F.sum(weight_col).cast("long").alias("w")).collect()}
+              ranged.groupBy("_part").agg(F.sum(weight).alias("w")).collect()}
     offsets, running = [], 0
     for p in sorted(totals):
-        offsets.append((p, running))
+        offsets.append((int(p), running))
         running += totals[p] or 0
-    schema = StructType([StructField("_opart", LongType()), StructField("_offset", LongType())])
-    off = F.broadcast(literal_rows(spark, [(int(p), int(o)) for p, o in offsets], schema))
-    within = Window.partitionBy("_part").orderBy(order_col).rowsBetween(
-        Window.unboundedPreceding, -1)
-    return (ranged.withColumn("_in", F.coalesce(F.sum(weight_col).over(within), F.lit(0)))
+    kind = ranged.select(weight.alias("_w")).schema["_w"].dataType
+    schema = StructType([StructField("_opart", LongType()), StructField("_offset", kind)])
+    off = F.broadcast(literal_rows(spark, offsets, schema))
+    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+    return (ranged.withColumn("_in", F.coalesce(F.sum(weight).over(within), F.lit(0)))
             .join(off, F.col("_part").cast("long") == F.col("_opart"))
-            .withColumn(out, (F.col("_offset") + F.col("_in")).cast("long"))
+            .withColumn(out, (F.col("_offset") + F.col("_in")).cast(kind))
             .drop("_part", "_opart", "_offset", "_in"))
+
+
+def weight_before(df: DataFrame, order_col: str, weight_col: str,
+                  parts: int | None = None, out: str = "weight_before") -> DataFrame:
+    """Add ``out``: the sum of ``weight_col`` over rows whose ``order_col``
+    is smaller. ``order_col`` must be unique (for example after a group-by)."""
+    return running_total(df, [F.col(order_col)], F.col(weight_col).cast("long"), out,
+                         inclusive=False, parts=parts)
+
+
+def row_numbers(df: DataFrame, order: list[Column], out: str = "row_num",
+                parts: int | None = None) -> DataFrame:
+    """Add ``out``: 1, 2, ... in ``order``, the result of a global
+    ``row_number`` window without moving every row to one task."""
+    numbered = running_total(df, order, F.lit(1).cast("long"), out, parts=parts)
+    return numbered.withColumn(out, F.col(out).cast("int"))

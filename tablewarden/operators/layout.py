@@ -10,7 +10,6 @@ most of the row groups.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -271,40 +270,78 @@ BIN_SCHEMA = StructType([
     StructField("total_rows", LongType()), StructField("bin", IntegerType())])
 
 
-def first_fit_bins(sizes: np.ndarray, capacity: int) -> np.ndarray:
-    """1-based first-fit bin of each item, items taken in the given order.
+class FirstFit:
+    """First-fit placement over bins opened one at a time.
 
     A max segment tree over the bins' free space finds the first bin with
-    room in O(log n); unopened bins start with full capacity, so opening a
-    new bin is the same search. An item larger than the capacity takes a bin
-    of its own.
+    room in O(log bins); unopened bins start with full capacity, so opening a
+    new bin is the same search. The tree doubles when every leaf is open, so
+    memory follows the number of bins, not the number of items. An item
+    larger than the capacity takes a bin of its own.
     """
-    n = len(sizes)
-    if n == 0:
-        return np.zeros(0, dtype=np.int32)
-    size = 1
-    while size < n:
-        size *= 2
-    tree = np.full(2 * size, capacity, dtype=np.int64)
-    out = np.empty(n, dtype=np.int32)
-    opened = 0
-    for i, s in enumerate(sizes.tolist()):
-        if s > capacity or tree[1] < s:
-            leaf = opened
+
+    def __init__(self, capacity: int, leaves: int = 1024):
+        self.capacity = capacity
+        self.size = max(1, leaves)
+        self.tree = [capacity] * (2 * self.size)
+        self.opened = 0
+
+    def _grow(self):
+        old, size = self.tree, self.size
+        self.size = 2 * size
+        self.tree = [self.capacity] * (2 * self.size)
+        self.tree[self.size:self.size + size] = old[size:]
+        for node in range(self.size - 1, 0, -1):
+            self.tree[node] = max(self.tree[2 * node], self.tree[2 * node + 1])
+
+    def place(self, s: int) -> int:
+        """Put an item of size ``s`` in the first bin with room; its 1-based bin."""
+        tree = self.tree
+        if s > self.capacity or tree[1] < s:
+            leaf = self.opened
+            if leaf >= self.size:
+                self._grow()
+                tree = self.tree
         else:
-            node = 1
+            node, size = 1, self.size
             while node < size:
                 node = 2 * node if tree[2 * node] >= s else 2 * node + 1
             leaf = node - size
-        opened = max(opened, leaf + 1)
-        pos = leaf + size
-        tree[pos] = max(tree[pos] - s, 0) if s <= capacity else 0
+        if leaf + 1 > self.opened:
+            self.opened = leaf + 1
+        pos = leaf + self.size
+        tree[pos] = tree[pos] - s if s <= self.capacity else 0
         pos //= 2
         while pos:
-            tree[pos] = max(tree[2 * pos], tree[2 * pos + 1])
+            left, right = tree[2 * pos], tree[2 * pos + 1]
+            tree[pos] = left if left >= right else right
             pos //= 2
-        out[i] = leaf + 1
-    return out
+        return leaf + 1
+
+
+def first_fit_bins(sizes: np.ndarray, capacity: int, leaves: int = 1024) -> np.ndarray:
+    """1-based first-fit bin of each item, items taken in the given order."""
+    packer = FirstFit(capacity, leaves)
+    return np.array([packer.place(s) for s in sizes.tolist()], dtype=np.int32)
+
+
+def _pack_sorted(batches, capacity: int):
+    """Stream first-fit over Arrow batches sorted by partition, then size
+    descending. Only the current partition's bins are held, so a partition
+    with any number of row groups passes through in batch-sized pieces."""
+    key, packer = None, None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        oids = pdf["object_id"].tolist()
+        parts = pdf["partition"].where(pdf["partition"].notna(), None).tolist()
+        out = np.empty(len(pdf), dtype=np.int32)
+        for i, (k, s) in enumerate(zip(zip(oids, parts), pdf["total_rows"].tolist())):
+            if k != key:
+                key, packer = k, FirstFit(capacity)
+            out[i] = packer.place(s)
+        pdf["bin"] = out
+        yield pdf[["object_id", "partition", "file", "group_index", "total_rows", "bin"]]
 
 
 def compaction_bin_packing(row_groups: DataFrame, target_rows: int = IDEAL_ROWS,
@@ -313,22 +350,23 @@ def compaction_bin_packing(row_groups: DataFrame, target_rows: int = IDEAL_ROWS,
     compressed groups, largest first, go first-fit into files of at most
     ``target_rows`` rows.
 
-    Packing is sequential within a partition, so each partition is one
-    ``applyInPandas`` group carrying only (file, group_index, rows).
+    Exact first-fit decreasing is sequential by nature (placing an item
+    depends on every earlier placement), so one table partition is packed by
+    one task. Rows are hash-partitioned by table partition and sorted by
+    Spark's external sort (which spills), then streamed through
+    ``mapInPandas``: the task holds one Arrow batch and the open bins of the
+    current partition, never the partition's row groups as a whole.
     """
     chosen = (choose_actions(layout_health(row_groups, target_rows), **thresholds)
               .filter(F.col("action") == "compact").select(*PART_KEYS))
     groups = distinct_row_groups(row_groups, (COMPRESSED,)).select(
         *PART_KEYS, "file", "group_index", "total_rows")
     todo = join_null_safe(groups, chosen, PART_KEYS, "left_semi")
-
-    def pack(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["total_rows", "file", "group_index"],
-                              ascending=[False, True, True], kind="mergesort")
-        pdf["bin"] = first_fit_bins(pdf["total_rows"].to_numpy(np.int64), target_rows)
-        return pdf[["object_id", "partition", "file", "group_index", "total_rows", "bin"]]
-
-    return todo.groupBy(*PART_KEYS).applyInPandas(pack, BIN_SCHEMA)
+    ordered = (todo.repartition(*PART_KEYS)
+               .sortWithinPartitions(F.col("object_id"), F.col("partition").asc_nulls_first(),
+                                     F.col("total_rows").desc(), F.col("file"),
+                                     F.col("group_index")))
+    return ordered.mapInPandas(lambda it: _pack_sorted(it, target_rows), BIN_SCHEMA)
 
 
 def table_health_summary(catalog: DataFrame, row_groups: DataFrame,

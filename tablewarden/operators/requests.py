@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tablewarden.functions.exprs import ci_equal, fingerprint, hms
+from tablewarden.functions.ranking import row_numbers
 
 COMPUTE = "Compute"
 ON_OPERATION = "OnOperation"
@@ -110,12 +111,12 @@ def active_requests(requests: DataFrame, sessions: DataFrame, steps: DataFrame,
                     exclude_app: str | None = "admin console") -> DataFrame:
     """Requests running now, numbered newest first.
 
-    Running requests are bounded by the warehouse's concurrency, so the
-    filter runs before the single numbering window.
+    The numbering is a range-partitioned running count, so no single task
+    sees every running request.
     """
     running = requests.filter(ci_equal(F.col("status"), "running"))
     rows = request_rows(running, sessions, steps, exclude_app)
-    return _numbered(rows).select(
+    return row_numbers(rows, _latest()).select(
         "row_num", "request_id", "session_id", "login_name", "status", "submit_time",
         "start_time", "duration", "request_time_ms", "step_time_ms", "operations",
         "op_commands", "command")

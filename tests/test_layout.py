@@ -66,6 +66,53 @@ def test_first_fit_bins():
     # 700 -> bin1, 600 -> bin2, 500 -> bin3, 400 -> bin2 (600+400), 300 -> bin1,
     # 200 -> bin3, 2000 (over capacity) -> its own bin4
     assert lay.first_fit_bins(sizes, 1000).tolist() == [1, 2, 3, 2, 1, 3, 4]
+    # a one-leaf tree that has to double while packing gives the same bins
+    assert lay.first_fit_bins(sizes, 1000, leaves=1).tolist() == [1, 2, 3, 2, 1, 3, 4]
+
+
+def _first_fit_brute(sizes, capacity):
+    bins: list[int] = []
+    want = []
+    for s in sizes:
+        for i, used in enumerate(bins):
+            if used + s <= capacity:
+                bins[i] += s
+                want.append(i + 1)
+                break
+        else:
+            bins.append(s)
+            want.append(len(bins))
+    return want
+
+
+def test_first_fit_random_against_brute_force():
+    import numpy as np
+    rng = np.random.default_rng(7)
+    for _ in range(30):
+        sizes = np.sort(rng.integers(1, 1300, rng.integers(1, 400)))[::-1]
+        assert lay.first_fit_bins(sizes, 1000, leaves=2).tolist() == \
+            _first_fit_brute(sizes.tolist(), 1000)
+
+
+def test_bin_packing_streams_across_batches(spark):
+    # many partitions, some split over several Arrow batches
+    rows = []
+    for p in range(6):
+        for g in range(37 * (p + 1)):
+            rows.append((9, None if p == 0 else f"y={p}", f"f{g % 5}", g, 3, 1000 + (g * 7919 + p) % 900_000, 0))
+    rg = spark.createDataFrame(rows, "object_id long, partition string, file string, "
+                                     "group_index int, state int, total_rows long, deleted_rows long")
+    prior = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
+    try:
+        got = lay.compaction_bin_packing(rg, density=0, min_groups=1).toPandas()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", prior)
+    assert len(got) == len(rows)
+    for _, part in got.groupby(["object_id", "partition"], dropna=False):
+        part = part.sort_values(["total_rows", "file", "group_index"],
+                                ascending=[False, True, True])
+        assert part["bin"].tolist() == _first_fit_brute(part["total_rows"].tolist(), lay.IDEAL_ROWS)
 
 
 def test_bin_packing_brute_force(spark, small_folder):
