@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.operators import rewrite, writes
 from tablewarden.schemas import FINANCE_FACTS
-from tablewarden.sources.footers import scan_row_groups
+from tablewarden.sources.footers import row_group_export, scan_row_groups
 
 
 def _rows():
@@ -131,3 +131,30 @@ def test_scan_row_groups_counts(spark, table):
         assert tuple(got.loc[f"load_year={year}"]) == (n, d)
     assert not groups.duplicated(["file", "group_index"]).any()
     assert set(groups["state"]) == {1}
+
+
+def test_row_group_export_matches_per_table_scans(spark, table):
+    # a second table whose root shares the first one's name as a prefix
+    other = table + "2"
+    spark.read.parquet(table).filter("load_year = 2020").repartition(2).write \
+        .partitionBy("load_year").parquet(other)
+
+    class Ref:
+        def __init__(self, path, deletes):
+            self.path, self.deletes = path, deletes
+            self.schema_name, self.table_name = "dbo", os.path.basename(path)
+
+    refs = {4: Ref(other, None), 3: Ref(table, F.col("scenario_key") == 3)}
+    got = row_group_export(spark, refs).toPandas()
+    assert set(got["object_id"]) == {3, 4}
+    assert set(got.loc[got["object_id"] == 4, "table_name"]) == {"t2"}
+    cols = ["partition", "file", "group_index", "state", "total_rows", "deleted_rows", "bytes"]
+    for oid, ref in refs.items():
+        want = scan_row_groups(spark, ref.path, ref.deletes).toPandas()
+        mine = got.loc[got["object_id"] == oid, cols]
+        key = ["file", "group_index"]
+        assert mine.sort_values(key).reset_index(drop=True).equals(
+            want[cols].sort_values(key).reset_index(drop=True))
+    assert got.loc[got["object_id"] == 4, "deleted_rows"].sum() == 0
+    assert got.loc[got["object_id"] == 3, "deleted_rows"].sum() == \
+        spark.read.parquet(table).filter("scenario_key = 3").count()
