@@ -49,3 +49,10 @@ def literal_rows(spark, rows: list[tuple], schema) -> DataFrame:
                           for v, f in zip(row, schema.fields)]) for row in rows]
     return spark.range(1).select(F.inline(F.array(*structs))).select(
         *[F.col(f.name) for f in schema.fields])
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` saved to the checkpoint folder, hinted for broadcast only when it
+    holds at most ``max_rows`` rows; a larger frame is joined by a shuffle."""
+    saved = df.checkpoint(eager=True)
+    return F.broadcast(saved) if saved.count() <= max_rows else saved

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tablewarden.functions.exprs import int_div
+from tablewarden.functions.frames import broadcast_if_small
 from tablewarden.functions.ranking import weight_before
 
 # Buckets of the hash sample: a rate of r percent keeps r * 100 of them.
@@ -207,20 +208,23 @@ def _local_heavy_hashes(share: float):
     return heavy
 
 
-def approx_hot_keys(df: DataFrame, column: str, share: float = 0.01) -> DataFrame:
+def approx_hot_keys(df: DataFrame, column: str, share: float = 0.01,
+                    broadcast_max_rows: int = 1_000_000) -> DataFrame:
     """Values holding at least ``share`` of all rows, with their counts.
 
     A value with ``share`` of the table has at least that share of some
     partition, so each task counts its own rows (by 64-bit key hash) and
     sends on only its heavy hashes: at most 1 / share per task. The
     candidates' rows are then counted exactly, keyed by the value itself,
-    behind a broadcast semi-join on at most tasks / share hashes.
+    behind a semi-join on the candidate hashes: a broadcast while there are
+    at most ``broadcast_max_rows`` of them, a shuffle join beyond that.
     """
     hashed = df.select(F.col(column).alias("v"), F.xxhash64(F.col(column)).alias("h"))
-    cand = (hashed.select("h").mapInPandas(_local_heavy_hashes(share), "h long")
-            .distinct())
+    cand = broadcast_if_small(
+        hashed.select("h").mapInPandas(_local_heavy_hashes(share), "h long").distinct(),
+        broadcast_max_rows)
     n = df.count()
-    exact = (hashed.join(F.broadcast(cand), "h", "left_semi")
+    exact = (hashed.join(cand, "h", "left_semi")
              .groupBy("v").agg(F.count(F.lit(1)).alias("rows_est")))
     return (exact.filter(F.col("rows_est") >= F.lit(share * n))
             .select(F.col("v").alias(column), "rows_est"))

@@ -10,6 +10,7 @@ from oracle import assert_same, duck
 from tablewarden.operators import facts as fx
 from tablewarden.operators import profile as pf
 from tablewarden.plans import facts as jobs
+from tablewarden.sources.tables import read_table
 
 CASES = [
     (jobs.profile_columns, pf.PROFILE_COLUMNS_SQL),
@@ -82,6 +83,16 @@ def test_hot_keys_match_exact_counts(spark, folder):
             assert key not in got
 
 
+def test_hot_keys_shuffle_join_matches_broadcast(spark, folder):
+    """With no room to broadcast, the candidates are joined by a shuffle and the
+    result is the same."""
+    facts = read_table(spark, folder, "finance_facts")
+    wide = {tuple(r) for r in pf.approx_hot_keys(facts, "account_key").collect()}
+    narrow = {tuple(r) for r in pf.approx_hot_keys(facts, "account_key",
+                                                   broadcast_max_rows=0).collect()}
+    assert wide == narrow and wide
+
+
 def test_sampled_profile_bounds(spark, small_folder):
     exact = {r["column_name"]: r for r in jobs.profile_columns(spark, small_folder).collect()}
     got = jobs.profile_columns_sampled(spark, small_folder).collect()
