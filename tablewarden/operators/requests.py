@@ -73,14 +73,24 @@ def request_rows(requests: DataFrame, sessions: DataFrame, steps: DataFrame,
     Sessions of ``exclude_app`` (any case) or with no application are left
     out, as is the caller's own session when given.
     """
+    return _with_step_summaries(
+        _with_sessions(requests, sessions, exclude_app, exclude_session), steps)
+
+
+def _with_sessions(requests: DataFrame, sessions: DataFrame, exclude_app: str | None,
+                   exclude_session: str | None) -> DataFrame:
     s = sessions.filter(F.col("app_name").isNotNull())
     if exclude_app is not None:
         s = s.filter(~ci_equal(F.col("app_name"), exclude_app))
     r = requests
     if exclude_session is not None:
         r = r.filter(F.col("session_id") != exclude_session)
-    return (r.join(s.select("session_id", "login_name", "app_name"), "session_id")
-            .join(step_operation_summary(steps), "request_id")
+    return r.join(s.select("session_id", "login_name", "app_name"), "session_id")
+
+
+def _with_step_summaries(rows: DataFrame, steps: DataFrame) -> DataFrame:
+    """Requests with at least one compute step, with both step summaries."""
+    return (rows.join(step_operation_summary(steps), "request_id")
             .join(step_command_summary(steps), "request_id", "left")
             .withColumn("duration", hms(F.col("start_time"), F.col("end_time")))
             .withColumn("request_time_ms", F.col("total_elapsed_time"))
@@ -91,6 +101,11 @@ def _latest():
     return [F.col("submit_time").desc(), F.col("request_id").desc()]
 
 
+# The most request ids a report sends to every task to pick out their steps;
+# a larger report limit joins them by a shuffle instead.
+BROADCAST_MAX_IDS = 1_000_000
+
+
 def _numbered(rows: DataFrame) -> DataFrame:
     return rows.withColumn("row_num", F.row_number().over(Window.orderBy(*_latest())).cast("int"))
 
@@ -98,13 +113,25 @@ def _numbered(rows: DataFrame) -> DataFrame:
 def request_report(requests: DataFrame, sessions: DataFrame, steps: DataFrame,
                    exclude_app: str | None = "admin console", limit: int = 5000,
                    exclude_session: str | None = None) -> DataFrame:
-    """The latest ``limit`` requests, numbered 1.. newest first.
-
-    The cap is a top-k (``TakeOrderedAndProject``); numbering runs on the at
-    most ``limit`` rows that remain.
+    """The latest ``limit`` requests that have compute steps, numbered 1..
+    newest first.
+
+    The cap is a top-k (``TakeOrderedAndProject``) taken before any step is
+    summarised: only the ids of requests with compute steps are shuffled to
+    find the latest ``limit``, and the per-request step summaries are then
+    built for those requests alone. Numbering runs on the at most ``limit``
+    rows that remain.
     """
-    rows = request_rows(requests, sessions, steps, exclude_app, exclude_session)
-    return _numbered(rows.orderBy(*_latest()).limit(limit)).select("row_num", *REPORT_COLUMNS)
+    compute_ids = (steps.filter(F.col("location_type") == COMPUTE)
+                   .select("request_id").distinct())
+    top = (_with_sessions(requests, sessions, exclude_app, exclude_session)
+           .join(compute_ids, "request_id", "left_semi")
+           .orderBy(*_latest()).limit(limit))
+    ids = top.select("request_id").distinct()
+    if limit <= BROADCAST_MAX_IDS:
+        ids = F.broadcast(ids)
+    chosen = steps.join(ids, "request_id", "left_semi")
+    return _numbered(_with_step_summaries(top, chosen)).select("row_num", *REPORT_COLUMNS)
 
 
 def active_requests(requests: DataFrame, sessions: DataFrame, steps: DataFrame,
