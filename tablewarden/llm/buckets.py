@@ -20,14 +20,19 @@ BLOCK = 256
 BUNDLE = 1_000
 
 
-def groups_to_compare(keys: DataFrame) -> DataFrame:
+def shared_keys(keys: DataFrame) -> DataFrame:
+    """Distinct rows (key, row) of the keys that more than one row has."""
+    ends = keys.groupBy("key").agg(F.min("row").alias("first"), F.max("row").alias("last"))
+    return keys.join(ends.filter("first < last").select("key"), "key").select("key", "row").distinct()
+
+
+def groups_to_compare(shared: DataFrame) -> DataFrame:
     """Rows (key, cell, block, row) that bring together all pairs of rows with a common key.
 
-    ``keys`` has a row and a key per line, without repeats. A pair's smallest common key
-    is among the keys that it meets under, in one cell.
+    A pair's smallest common key is among the keys that it meets under, in one cell.
     """
-    sizes = keys.groupBy("key").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    shared = keys.join(sizes, "key").checkpoint()
+    sizes = shared.groupBy("key").agg(F.count(F.lit(1)).alias("size")).checkpoint()
+    shared = shared.join(sizes, "key")
     small = (shared.filter(F.col("size") <= BLOCK)
              .groupBy("key").agg(F.sort_array(F.collect_list("row")).alias("rows"))
              .groupBy("rows").agg(F.min("key").alias("key"))
@@ -80,16 +85,20 @@ def local_roots(linked: np.ndarray) -> np.ndarray:
         root = lower
 
 
-def find_links(items: DataFrame, payload: str, similar: Callable[[list], np.ndarray]) -> DataFrame:
+def find_links(keys: DataFrame, items: DataFrame,
+               similar: Callable[[list, np.ndarray], np.ndarray]) -> DataFrame:
     """Links between similar items: row, links (how many items it is linked to, in part)
     and other (a smaller row that it is linked to, over others perhaps, or itself).
 
-    ``items`` has row, keys (long array) and ``payload``; it should be cheap to read
-    twice. ``similar`` takes payloads and returns a matrix of who is similar to whom.
+    ``keys`` has row and key; ``items`` has row and payload, and may repeat a row's.
+    ``similar`` takes payloads and a matrix of the pairs in question, and returns a matrix
+    of those that are similar.
     """
-    together = groups_to_compare(items.select("row", F.explode("keys").alias("key"))).checkpoint()
+    shared = shared_keys(keys).checkpoint()
+    together = groups_to_compare(shared).checkpoint()
     bundles = together.count() // BUNDLE + 1
-    work = (together.join(items.select("row", "keys", F.col(payload).alias("payload")), "row")
+    compared = shared.groupBy("row").agg(F.collect_list("key").alias("keys"))
+    work = (together.join(items.join(compared, "row").dropDuplicates(["row"]), "row")
             .withColumn("bundle", F.pmod(F.xxhash64("key", "cell"), F.lit(bundles))))
 
     def compare(bundle: pd.DataFrame) -> pd.DataFrame:
@@ -104,7 +113,7 @@ def find_links(items: DataFrame, payload: str, similar: Callable[[list], np.ndar
             np.fill_diagonal(fresh, False)
             if not fresh.any():
                 continue
-            linked = similar([bundle["payload"].iat[i] for i in at]) & fresh
+            linked = similar([bundle["payload"].iat[i] for i in at], fresh) & fresh
             links = linked.sum(axis=1)
             some = links > 0
             out.append(pd.DataFrame({"row": rows, "links": links, "other": rows[local_roots(linked)]})[some])

@@ -102,7 +102,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY,
     doc_id are documents of their own. Other columns are ignored; an empty table gives an
     empty result.
     """
-    def similar(sets: list[np.ndarray]) -> np.ndarray:
+    def similar(sets: list[np.ndarray], _: np.ndarray) -> np.ndarray:
         size = np.array([len(s) for s in sets], dtype=np.float32)
         _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         both = common(np.repeat(np.arange(len(sets)), size.astype(int)), column, count, len(sets))
@@ -112,7 +112,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY,
     sets = texts.groupBy("same").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("copies"))
     members = texts.select("row", "doc_id", "same").join(sets, "same").drop("same").checkpoint()
     firsts = members.filter("row = first").select("row")
-    found = find_links(texts.select("row", "keys", "grams").join(firsts, "row"), "grams", similar).checkpoint()
+    keys = texts.select("row", "keys").join(firsts, "row").select("row", F.explode("keys").alias("key"))
+    found = find_links(keys, texts.select("row", F.col("grams").alias("payload")), similar).checkpoint()
     links = found.groupBy("row").agg(F.sum("links").alias("links"))
     placed = (members.join(join_classes(found).withColumnRenamed("row", "first"), "first", "left")
               .withColumn("root", F.coalesce("root", "first"))
