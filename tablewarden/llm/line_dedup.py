@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.llm.buckets import find_links, join_classes
+from tablewarden.llm.exact_dedup import WHITE_SPACE
 from tablewarden.sources.tables import table_path
 
 EDITS = 2
@@ -45,6 +46,20 @@ def places(length: int, edits: int) -> list[tuple[int, int, int, int]]:
     return out
 
 
+def differing(a: str, b: str, step: int = 64) -> tuple[str, str]:
+    """The two lines without their common beginning and end."""
+    start, most = 0, min(len(a), len(b))
+    while start < most and a[start:start + step] == b[start:start + step]:
+        start += step
+    start = min(start, most)
+    while start < most and a[start] == b[start]:
+        start += 1
+    a, b, end, most = a[start:], b[start:], 0, most - start
+    while end < most and a[-1 - end] == b[-1 - end]:
+        end += 1
+    return a[:len(a) - end], b[:len(b) - end]
+
+
 def within(a: str, b: str, edits: int) -> bool:
     """Whether ``edits`` characters inserted, dropped or replaced turn ``a`` into ``b``.
 
@@ -53,6 +68,7 @@ def within(a: str, b: str, edits: int) -> bool:
     """
     if abs(len(a) - len(b)) > edits:
         return False
+    a, b = differing(a, b)
     masks = [1 << edits]
     for _ in range(edits):
         masks.append(masks[-1] | masks[-1] << 1)
@@ -73,7 +89,7 @@ def within(a: str, b: str, edits: int) -> bool:
 def text_lines(docs: DataFrame) -> DataFrame:
     """The lines of all texts that aren't blank: doc_id, line_no (from 0), line (trimmed), row (its hash)."""
     return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-            .withColumn("line", F.trim(F.regexp_replace("line", r"^\s+|\s+$", "")))
+            .withColumn("line", F.btrim("line", F.lit(WHITE_SPACE)))
             .filter("line <> ''").withColumn("row", F.xxhash64("line")))
 
 
@@ -122,7 +138,8 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
              .filter(~F.struct("doc_id", "line_no").eqNullSafe(F.col("first")))
              .groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("repeats")))
     counts = docs.select("doc_id", F.size(F.filter(
-        F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: x.rlike(r"\S"))).cast("long").alias("n_lines"))
+        F.split(F.coalesce("text", F.lit("")), "\n"),
+        lambda x: F.btrim(x, F.lit(WHITE_SPACE)) != "")).cast("long").alias("n_lines"))
     return (counts.join(again.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
             .select("doc_id", "n_lines", F.coalesce("repeats", F.array().cast("array<int>")).alias("repeats")))
 
