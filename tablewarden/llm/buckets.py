@@ -21,9 +21,14 @@ BUNDLE = 1_000
 
 
 def shared_keys(keys: DataFrame) -> DataFrame:
-    """Distinct rows (key, row) of the keys that more than one row has."""
-    ends = keys.groupBy("key").agg(F.min("row").alias("first"), F.max("row").alias("last"))
-    return keys.join(ends.filter("first < last").select("key"), "key").select("key", "row").distinct()
+    """Distinct rows (key, row) of the keys that more than one row has.
+
+    ``keys`` are dealt out once for both steps, so they should hold few repeats.
+    """
+    dealt = keys.repartition("key")
+    ends = dealt.groupBy("key").agg(F.min("row").alias("first"), F.max("row").alias("last"))
+    shared = ends.filter("first < last").select("key").hint("shuffle_hash")
+    return dealt.join(shared, "key").select("key", "row").distinct()
 
 
 def groups_to_compare(shared: DataFrame) -> DataFrame:

@@ -22,6 +22,8 @@ from tablewarden.llm.exact_dedup import WHITE_SPACE
 from tablewarden.sources.tables import table_path
 
 EDITS = 2
+#: So many lines are remembered by a task, about, and then forgotten at once.
+REMEMBERED = 500_000
 
 
 def segments(length: int, edits: int) -> list[tuple[int, int]]:
@@ -94,12 +96,25 @@ def text_lines(docs: DataFrame) -> DataFrame:
 
 
 def line_keys(lines: DataFrame, edits: int) -> DataFrame:
-    """A row (row, key) for every place of a line at which it may share a segment."""
+    """A row (row, key) for every place of a line at which it may share a segment.
+
+    A task leaves out the keys of lines that it has had lately, as the hottest would
+    otherwise fill a few tasks of the next step.
+    """
     def keys(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known: dict[int, list] = {}
+        seen: set[int] = set()
+        none = np.zeros(0, dtype=np.int64)
         for batch in batches:
             out = []
+            if len(seen) > REMEMBERED:
+                seen.clear()
             for line in batch:
+                digest = xxhash.xxh3_64_intdigest(line)
+                if digest in seen:
+                    out.append(none)
+                    continue
+                seen.add(digest)
                 n = len(line)
                 if n not in known:
                     known[n] = [(other * 64 + k, a, b) for other, k, a, b in places(n, edits)]
