@@ -85,10 +85,12 @@ def learn(rows: pd.DataFrame) -> dict:
 def labelled_sample(docs: DataFrame, per_lang: int = SAMPLE) -> DataFrame:
     """About ``per_lang`` texts with a letter of every language, picked by a hash."""
     usable = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    share = usable.groupBy(F.col("lang").alias("_lang")).agg(
-        (F.lit(per_lang) / F.count(F.lit(1))).alias("_share"))
-    picked = F.pmod(F.xxhash64("text", "doc_id"), F.lit(1_000_000)) < F.col("_share") * 1_000_000
-    return usable.join(share, (F.col("lang") == F.col("_lang")) & picked).select("lang", "text")
+    share = [F.lit(v) for row in usable.groupBy("lang").count().collect()  # a row per language
+             for v in (row["lang"], per_lang / row["count"])]
+    if not share:
+        return usable.select("lang", "text")
+    picked = F.pmod(F.xxhash64("text", "doc_id"), F.lit(1_000_000))
+    return usable.filter(picked < F.create_map(*share)[F.col("lang")] * 1_000_000).select("lang", "text")
 
 
 def predict_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:

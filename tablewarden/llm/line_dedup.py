@@ -149,14 +149,13 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     firsts = (placed.groupBy("class")
               .agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count(F.lit(1)).alias("n"))
               .filter("n > 1").select("class", "first").checkpoint())
-    again = (placed.join(firsts, "class")
-             .filter(~F.struct("doc_id", "line_no").eqNullSafe(F.col("first")))
-             .groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("repeats")))
-    counts = docs.select("doc_id", F.size(F.filter(
-        F.split(F.coalesce("text", F.lit("")), "\n"),
-        lambda x: F.btrim(x, F.lit(WHITE_SPACE)) != "")).cast("long").alias("n_lines"))
-    return (counts.join(again.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-            .select("doc_id", "n_lines", F.coalesce("repeats", F.array().cast("array<int>")).alias("repeats")))
+    repeat = F.col("first").isNotNull() & ~F.struct("doc_id", "line_no").eqNullSafe(F.col("first"))
+    counts = (placed.join(firsts, "class", "left").groupBy(F.col("doc_id").alias("_id"))
+              .agg(F.count(F.lit(1)).alias("n_lines"),
+                   F.sort_array(F.collect_list(F.when(repeat, F.col("line_no")))).alias("repeats")))
+    return (docs.select("doc_id").join(counts, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+            .select("doc_id", F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
+                    F.coalesce("repeats", F.array().cast("array<int>")).alias("repeats")))
 
 
 def drop_lines(docs: DataFrame, repeats: DataFrame) -> DataFrame:
