@@ -8,12 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    """Join condition that matches equal keys, treating two nulls as equal."""
-    return reduce(lambda a, b: a & b,
-                  [left[k].eqNullSafe(right[k]) for k in keys])
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str],
                    how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where null matches null, keeping one copy of each key.
@@ -45,6 +39,8 @@ def literal_rows(spark, rows: list[tuple], schema) -> DataFrame:
         schema = StructType.fromDDL(schema)
     if not rows:
         return spark.createDataFrame([], schema)
+    if len(rows) > 100:  # as one expression they would take long to plan
+        return spark.createDataFrame(rows, schema)
     structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
                           for v, f in zip(row, schema.fields)]) for row in rows]
     return spark.range(1).select(F.inline(F.array(*structs))).select(

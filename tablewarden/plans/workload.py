@@ -9,7 +9,8 @@ from tablewarden.operators import commands as cmd
 from tablewarden.operators import query_store as qs
 from tablewarden.operators import requests as req
 from tablewarden.session import workspace
-from tablewarden.sources.tables import read_table
+from tablewarden.sources import event_log
+from tablewarden.sources.tables import read_table, table_path
 
 AS_OF = "2024-04-01 00:00:00"
 
@@ -143,3 +144,19 @@ def request_queue_wait(spark: SparkSession, folder: str) -> DataFrame:
 
 def data_movement_share(spark: SparkSession, folder: str) -> DataFrame:
     return req.data_movement_share(read_table(spark, folder, "request_steps"))
+
+
+def _event_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(table_path(folder, "event_log")).select(
+        F.col("log_dir").alias("app_id"), F.col("line").alias("value"))
+
+
+def read_query_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The request report of the applications whose event-log lines are in ``event_log``."""
+    log = event_log.query_log(_event_lines(spark, folder))
+    return req.request_report(log.requests, log.sessions, log.steps)
+
+
+def running_tasks_from_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Tasks that run now, with their query, from the event-log lines in ``event_log``."""
+    return event_log.running_tasks(_event_lines(spark, folder))

@@ -22,7 +22,18 @@ from pyspark.sql import functions as F
 # Suffixes the event-log writer adds for compression or to mark a live log.
 _SUFFIXES = (".inprogress", ".zstd", ".zst", ".lz4", ".lzf", ".snappy")
 
+#: Holds a line that isn't a whole JSON object, such as one cut off by a crash.
+TORN = "_torn"
+WHOLE_LINES = {"columnNameOfCorruptRecord": TORN}
+
+TASK_SCHEMA = (
+    f"{TORN} STRING, `Event` STRING, executionId BIGINT, description STRING, `Stage ID` BIGINT, "
+    "`Stage Attempt ID` BIGINT, `Properties` MAP<STRING, STRING>, "
+    "`Stage Info` STRUCT<`Stage ID`: BIGINT, `Stage Attempt ID`: BIGINT>, "
+    "`Task Info` STRUCT<`Task ID`: BIGINT, `Launch Time`: BIGINT, `Executor ID`: STRING>")
+
 EVENT_SCHEMA = (
+    f"{TORN} STRING, "
     "`Event` STRING, `App Name` STRING, `Timestamp` BIGINT, `User` STRING, "
     "executionId BIGINT, description STRING, time BIGINT, errorMessage STRING, "
     "`Job ID` BIGINT, `Stage IDs` ARRAY<INT>, `Properties` MAP<STRING, STRING>, "
@@ -62,6 +73,8 @@ def _lines(batches):
     import zstandard
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
+            if re.search(r"\.(lz4|lzf|snappy)(\.inprogress)?$", path):
+                raise ValueError(f"{path}: only plain and zstd event logs can be read")
             raw = bytes(content)
             if ".zst" in os.path.basename(path):
                 raw = zstandard.ZstdDecompressor().stream_reader(io.BytesIO(raw)).read()
@@ -83,9 +96,15 @@ def _ms(col):
 
 def read_query_log(spark: SparkSession, path: str) -> QueryLog:
     """Session, request, step and task tables of the event logs under ``path``."""
-    ev = (event_lines(spark, path)
-          .withColumn("e", F.from_json("value", EVENT_SCHEMA))
-          .select("app_id", "e.*").checkpoint(eager=True))
+    return query_log(event_lines(spark, path))
+
+
+def query_log(lines: DataFrame) -> QueryLog:
+    """Session, request, step and task tables of event lines (app_id, value).
+    A line that isn't whole is left out."""
+    ev = (lines
+          .withColumn("e", F.from_json("value", EVENT_SCHEMA, WHOLE_LINES))
+          .select("app_id", "e.*").filter(F.col(TORN).isNull()).checkpoint(eager=True))
     kind = F.col("Event")
     apps = ev.filter(kind == "SparkListenerApplicationStart").select(
         F.col("app_id").alias("session_id"), F.col("User").alias("login_name"),
@@ -156,3 +175,30 @@ def read_query_log(spark: SparkSession, path: str) -> QueryLog:
                      "distribution_id", "task_id",
                      F.coalesce(F.col("reason"), F.lit("Running")).alias("status")))
     return QueryLog(apps, requests, steps, tasks)
+
+
+def running_tasks(lines: DataFrame) -> DataFrame:
+    """Tasks that started and haven't ended, in applications that haven't either,
+    with the query they work for. ``lines`` are event lines (app_id, value); a
+    stage is matched by attempt, as each attempt starts tasks of its own."""
+    ev = (lines.select("app_id", F.from_json("value", TASK_SCHEMA, WHOLE_LINES).alias("e"))
+          .select("app_id", "e.*").filter(F.col(TORN).isNull()))
+    kind = F.col("Event")
+    ended = ev.filter(kind == "SparkListenerApplicationEnd").select("app_id")
+    done = ev.filter(kind == "SparkListenerTaskEnd").select("app_id", F.col("Task Info.Task ID").alias("task_id"))
+    stages = (ev.filter(kind == "SparkListenerStageSubmitted")
+              .groupBy("app_id", F.col("Stage Info.Stage ID").alias("stage_id"),
+                       F.col("Stage Info.Stage Attempt ID").alias("stage_attempt"))
+              .agg(F.max(F.col("Properties")["spark.sql.execution.id"].cast("long")).alias("execution_id")))
+    queries = (ev.filter(kind == SQL_START).groupBy("app_id", F.col("executionId").alias("execution_id"))
+               .agg(F.max("description").alias("command")))
+    return (ev.filter(kind == "SparkListenerTaskStart")
+            .select("app_id", F.col("Task Info.Task ID").alias("task_id"), F.col("Stage ID").alias("stage_id"),
+                    F.col("Stage Attempt ID").alias("stage_attempt"),
+                    _ms(F.col("Task Info.Launch Time")).alias("launch_time"),
+                    F.col("Task Info.Executor ID").alias("executor_id"))
+            .join(done, ["app_id", "task_id"], "left_anti").join(ended, "app_id", "left_anti")
+            .join(stages, ["app_id", "stage_id", "stage_attempt"], "left")
+            .join(queries, ["app_id", "execution_id"], "left")
+            .select(F.col("app_id").alias("log_dir"), "task_id", "stage_id", "stage_attempt", "execution_id",
+                    "command", "launch_time", "executor_id"))

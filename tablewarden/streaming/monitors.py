@@ -39,28 +39,30 @@ def current_health(spark: SparkSession, out: str) -> DataFrame:
     return latest_by_key(spark, out, lay.PART_KEYS).select(*lay.HEALTH_COLUMNS)
 
 
+def _count_windows(reqs: DataFrame, window: str) -> DataFrame:
+    return (reqs.groupBy(F.window("submit_time", window).alias("w"))
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.count_if(ci_equal(F.col("status"), "failed")).alias("failed"),
+                 F.sum("total_elapsed_time").cast("long").alias("total_elapsed_ms"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "requests", "failed", "total_elapsed_ms"))
+
+
 def request_monitor_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                           window: str = "5 minutes", lateness: str = "1 day",
-                           pattern: str | None = None,
+                           window: str = "5 minutes", pattern: str | None = None,
                            max_files_per_trigger: int | None = None, available_now: bool = True):
     """Count requests, failures and time in tumbling windows of submit time.
-    The watermark lets windows older than ``lateness`` leave the state, so it
-    stays bounded as event time advances."""
-    reqs = (read_stream(spark, source, "exec_requests", max_files_per_trigger, pattern)
-            .withWatermark("submit_time", lateness))
-    agg = (reqs.groupBy(F.window("submit_time", window).alias("w"))
-           .agg(F.count(F.lit(1)).alias("requests"),
-                F.count_if(ci_equal(F.col("status"), "failed")).alias("failed"),
-                F.sum("total_elapsed_time").cast("long").alias("total_elapsed_ms"))
-           .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                   "requests", "failed", "total_elapsed_ms"))
-    return _start(agg, "update", batch_folder_sink(out), checkpoint, available_now)
+    Each batch is counted on its own and the batches are summed when read, so
+    requests count however late they arrive, and no state is kept."""
+    reqs = read_stream(spark, source, "exec_requests", max_files_per_trigger, pattern)
+    return _start(reqs, "append", batch_folder_sink(out, lambda batch: _count_windows(batch, window)),
+                  checkpoint, available_now)
 
 
 def window_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The latest counts of every window written by the request monitor."""
-    return latest_by_key(spark, out, ["window_start"]).select(
-        "window_start", "window_end", "requests", "failed", "total_elapsed_ms")
+    """The counts of every window over all batches of the request monitor."""
+    sums = [F.sum(c).alias(c) for c in ("requests", "failed", "total_elapsed_ms")]
+    return spark.read.parquet(out).groupBy("window_start", "window_end").agg(*sums)
 
 
 def command_status_stream(spark: SparkSession, source: str, out: str, checkpoint: str,

@@ -91,3 +91,15 @@ def test_command_status_any_order(spark, folder):
     got = monitors.command_status(spark, f"{work}/o")
     cols = ["run_id", "seq", "command_type", "start_time", "end_time", "status", "error_number"]
     assert _rows(got, cols) == _rows(cmd.command_history(log), cols)
+
+
+def test_request_monitor_counts_late_requests(spark, small_folder):
+    reqs = read_table(spark, small_folder, "exec_requests")
+    src = tempfile.mkdtemp(prefix="tw-src-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="tw-out-", dir="/tmp")
+    moves = _split(spark, reqs.orderBy(F.col("submit_time").desc()), src, "exec_requests", 4)
+    for part in (moves[:2], moves[2:]):  # the newest first, and a restart in between
+        for a, b in part:
+            os.link(a, b)
+        run_to_end(monitors.request_monitor_stream(spark, src, f"{work}/o", f"{work}/ck", max_files_per_trigger=1))
+    assert monitors.window_counts(spark, f"{work}/o").agg(F.sum("requests")).first()[0] == reqs.count()

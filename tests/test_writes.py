@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.operators import rewrite, writes
 from tablewarden.schemas import FINANCE_FACTS
+from tablewarden.session import workspace
 from tablewarden.sources.footers import row_group_export, scan_row_groups
 
 
@@ -158,3 +159,52 @@ def test_row_group_export_matches_per_table_scans(spark, table):
     assert got.loc[got["object_id"] == 4, "deleted_rows"].sum() == 0
     assert got.loc[got["object_id"] == 3, "deleted_rows"].sum() == \
         spark.read.parquet(table).filter("scenario_key = 3").count()
+
+
+def test_rebuild_keeps_live_rows_on_any_partitioning(spark):
+    from urllib.parse import quote
+
+    from tablewarden.operators.maintenance import NULL_PARTITION, parse_partition
+
+    values = {"date": [dt.date(2024, 1, 1), dt.date(2024, 1, 2), None], "decimal(9,2)": [Decimal("1.50"), None],
+              "string": ["a b", "x:y/z=%", None], "int": [1, 2, None]}
+    for kind, parts in values.items():
+        path = workspace(spark, "kinds")
+        rows = [(i, parts[i % len(parts)]) for i in range(60)]
+        (spark.createDataFrame(rows, f"n int, p {kind}").write.option("maxRecordsPerFile", 5)
+         .partitionBy("p").parquet(path))
+        schema = spark.read.schema(f"n int, p {kind}").parquet(path).schema
+        for value in parts:
+            name = NULL_PARTITION if value is None else quote(str(value), safe=" ")
+            chosen = parse_partition(spark, f"p={name}", schema)
+            assert chosen == [{"p": value}]
+        stored = [{"p": r.p} for r in spark.read.parquet(path).select("p").distinct().collect()]
+        rewrite.rebuild(spark, path, ["p"], stored, F.col("n") < 20)
+        assert sorted(r.n for r in spark.read.parquet(path).collect()) == list(range(20, 60))
+        writes.delete_rows(spark, path, F.col("p").isNull(), ["p"])
+        assert sorted(r.n for r in spark.read.parquet(path).collect()) == [
+            n for n, p in rows if n >= 20 and p is not None]
+
+
+def test_rebuild_without_partitions(spark):
+    path = workspace(spark, "whole")
+    spark.range(50).repartition(5).write.parquet(path)
+    rewrite.rebuild(spark, path, [], None, F.col("id") < 10)
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == list(range(10, 50))
+    assert rewrite.merge_small_files(spark, path, []) == []
+
+
+def test_failed_loads_keep_the_old_rows(spark):
+    path = workspace(spark, "kept")
+    writes.load_table(spark.range(9), path, 2)
+    bad = spark.range(5).select(F.when(F.col("id") == 4, F.raise_error(F.lit("lost"))).otherwise(F.col("id"))
+                                .cast("long").alias("id"))
+    for write in (lambda: writes.reload_table(bad, path), lambda: writes.load_table(bad, path, 2)):
+        with pytest.raises(Exception, match="lost"):
+            write()
+        assert spark.read.parquet(path).count() == 9
+
+
+def test_many_partitions_can_be_filtered(spark):
+    chosen = [{"id": i} for i in range(3000)]
+    assert spark.range(5000).filter(writes.partition_filter(["id"], chosen)).count() == 3000
