@@ -46,6 +46,11 @@ def seconds_between(start: Column, end: Column) -> Column:
     return micros_between(start, end) / F.lit(1_000_000.0)
 
 
+def utc_hour(at: Column) -> Column:
+    """The UTC hour that ``at`` lies in, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_micros(at) / 3_600_000_000) * 3600)
+
+
 def hms(start: Column, end: Column) -> Column:
     """Elapsed whole seconds as ``HH:MM:SS`` (hours at least two digits);
     null when either end is null."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.window import Window
 
-from tablewarden.functions.frames import literal_rows
+from tablewarden.functions.frames import join_null_safe, literal_rows
 
 
 def _range_parts(df: DataFrame, order: list[Column], parts: int | None) -> DataFrame:
@@ -27,29 +27,52 @@ def _range_parts(df: DataFrame, order: list[Column], parts: int | None) -> DataF
             .checkpoint(eager=True))
 
 
-def running_total(df: DataFrame, order: list[Column], weight: Column, out: str,
-                  inclusive: bool = True, parts: int | None = None) -> DataFrame:
-    """Add ``out``: the sum of ``weight`` over the rows before each row in
-    ``order`` (and the row itself when ``inclusive``). Rows that tie on
-    ``order`` are taken in an arbitrary but fixed order, as ``row_number``
-    takes them."""
+def running_totals(df: DataFrame, order: list[Column], weights: dict[str, Column],
+                   inclusive: bool = True, parts: int | None = None) -> DataFrame:
+    """Add one column per entry of ``weights``: the sum of its weight over the
+    rows before each row in ``order`` (and the row itself when ``inclusive``).
+    Rows that tie on ``order`` are taken in an arbitrary but fixed order, as
+    ``row_number`` takes them."""
     spark = df.sparkSession
     ranged = _range_parts(df, order, parts)
-    totals = {r["_part"]: r["w"] for r in
-              ranged.groupBy("_part").agg(F.sum(weight).alias("w")).collect()}
-    offsets, running = [], 0
-    for p in sorted(totals):
-        offsets.append((int(p), running))
-        running += totals[p] or 0
-    kind = ranged.select(weight.alias("_w")).schema["_w"].dataType
-    schema = StructType([StructField("_opart", LongType()), StructField("_offset", kind)])
+    kinds = [ranged.select(w.alias("w")).schema["w"].dataType for w in weights.values()]
+    per_part = ranged.groupBy("_part").agg(
+        *[F.sum(w).alias(f"w{i}") for i, w in enumerate(weights.values())]).orderBy("_part").collect()
+    offsets, running = [], [0] * len(weights)
+    for row in per_part:
+        offsets.append((int(row["_part"]), *running))
+        running = [total + (row[f"w{i}"] or 0) for i, total in enumerate(running)]
+    schema = StructType([StructField("_opart", LongType()),
+                         *[StructField(f"_offset{i}", kind) for i, kind in enumerate(kinds)]])
     off = F.broadcast(literal_rows(spark, offsets, schema))
     within = Window.partitionBy("_part").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow if inclusive else -1)
-    return (ranged.withColumn("_in", F.coalesce(F.sum(weight).over(within), F.lit(0)))
-            .join(off, F.col("_part").cast("long") == F.col("_opart"))
-            .withColumn(out, (F.col("_offset") + F.col("_in")).cast(kind))
-            .drop("_part", "_opart", "_offset", "_in"))
+    totals = {out: (F.col(f"_offset{i}") + F.coalesce(F.sum(w).over(within), F.lit(0))).cast(kinds[i])
+              for i, (out, w) in enumerate(weights.items())}
+    return (ranged.join(off, F.col("_part").cast("long") == F.col("_opart"))
+            .withColumns(totals).drop("_part", *schema.names))
+
+
+def running_total(df: DataFrame, order: list[Column], weight: Column, out: str,
+                  inclusive: bool = True, parts: int | None = None) -> DataFrame:
+    """``running_totals`` of one weight."""
+    return running_totals(df, order, {out: weight}, inclusive, parts)
+
+
+def lower_medians(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Per group of ``keys``: ``n``, how many rows have a ``value``, and
+    ``median``, the one at rank ``ceil(n / 2)``. Groups without any are left
+    out; null keys form groups.
+
+    Values are counted first and ranked by a running count over all groups, so
+    the values of a large group are spread over many tasks.
+    """
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_rows"))
+    ranked = running_total(counts, [*map(F.col, keys), F.col(value)], F.col("_rows"), "_rank")
+    ends = ranked.groupBy(*keys).agg(F.sum("_rows").alias("n"), F.max("_rank").alias("_end"))
+    middle = F.col("_end") - F.col("n") + F.ceil(F.col("n") / 2)
+    return (join_null_safe(ranked, ends, keys).filter(F.col("_rank") >= middle)
+            .groupBy(*keys).agg(F.first("n").alias("n"), F.min(value).alias("median")))
 
 
 def weight_before(df: DataFrame, order_col: str, weight_col: str,

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tablewarden.functions.exprs import ci_equal, fingerprint, hms
-from tablewarden.functions.ranking import row_numbers
+from tablewarden.functions.exprs import ci_equal, fingerprint, hms, utc_hour
+from tablewarden.functions.ranking import lower_medians, row_numbers
 
 COMPUTE = "Compute"
 ON_OPERATION = "OnOperation"
@@ -192,7 +192,7 @@ STATUSES = ["completed", "failed", "cancelled", "running", "suspended"]
 def hourly_request_load(requests: DataFrame) -> DataFrame:
     """Requests submitted per UTC hour by final status, with their time."""
     status = F.lower("status")
-    return (requests.groupBy(F.date_trunc("hour", "submit_time").alias("hour"))
+    return (requests.groupBy(utc_hour(F.col("submit_time")).alias("hour"))
             .agg(F.count(F.lit(1)).alias("submitted"),
                  *[F.count_if(status == s).alias(s) for s in STATUSES],
                  F.sum("total_elapsed_time").cast("long").alias("total_elapsed_ms")))
@@ -227,18 +227,15 @@ def slow_request_outliers(requests: DataFrame, min_runs: int = 20,
     """Completed requests more than ``factor`` times slower than the median
     of their fingerprint, for fingerprints with at least ``min_runs`` runs.
 
-    The exact median is ``percentile_disc`` (partial aggregation of value
-    counts), joined back on the fingerprint's hash.
+    Times are ranked over many tasks, so one busy fingerprint is no bottleneck;
+    fingerprints are grouped by their hash.
     """
     done = (requests.filter(ci_equal(F.col("status"), "completed") & F.col("command").isNotNull())
             .select("request_id", "total_elapsed_time",
                     fingerprint(F.col("command")).alias("fingerprint"))
             .withColumn("fp_key", F.sha2(F.col("fingerprint"), 256)))
-    med = (done.groupBy("fp_key")
-           .agg(F.count(F.lit(1)).alias("n"),
-                F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY total_elapsed_time)")
-                .cast("long").alias("median_ms"))
-           .filter(F.col("n") >= min_runs).drop("n"))
+    med = (lower_medians(done, ["fp_key"], "total_elapsed_time").filter(F.col("n") >= min_runs)
+           .select("fp_key", F.col("median").alias("median_ms")))
     ratio = F.when(F.col("median_ms") != 0,
                    F.col("total_elapsed_time") / F.col("median_ms"))
     return (done.join(med, "fp_key")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablewarden.operators import commands as cmd
 from tablewarden.operators import query_store as qs
 from tablewarden.operators import requests as req
+from tablewarden.operators import usage
 from tablewarden.session import workspace
 from tablewarden.sources import event_log
 from tablewarden.sources.tables import read_table, table_path
@@ -160,3 +161,22 @@ def read_query_log(spark: SparkSession, folder: str) -> DataFrame:
 def running_tasks_from_log(spark: SparkSession, folder: str) -> DataFrame:
     """Tasks that run now, with their query, from the event-log lines in ``event_log``."""
     return event_log.running_tasks(_event_lines(spark, folder))
+
+
+def stage_skew_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Slowest and usual task, shuffled bytes and spills of every stage in ``event_log``."""
+    return event_log.stage_skew(_event_lines(spark, folder))
+
+
+def table_usage(spark: SparkSession, folder: str) -> DataFrame:
+    return usage.table_usage(*[read_table(spark, folder, name) for name in
+                               ("table_catalog", "exec_requests", "user_sessions", "row_groups")])
+
+
+def maintenance_effect(spark: SparkSession, folder: str) -> DataFrame:
+    return usage.maintenance_effect(cmd.with_status(cmd.fold_events(_log(spark, folder))),
+                                    read_table(spark, folder, "exec_requests"))
+
+
+def peak_concurrency(spark: SparkSession, folder: str) -> DataFrame:
+    return usage.peak_concurrency(read_table(spark, folder, "exec_requests"), AS_OF)

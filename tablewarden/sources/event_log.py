@@ -19,6 +19,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewarden.functions.frames import join_null_safe
+from tablewarden.functions.ranking import lower_medians
+
 # Suffixes the event-log writer adds for compression or to mark a live log.
 _SUFFIXES = (".inprogress", ".zstd", ".zst", ".lz4", ".lzf", ".snappy")
 
@@ -32,6 +35,13 @@ TASK_SCHEMA = (
     "`Stage Info` STRUCT<`Stage ID`: BIGINT, `Stage Attempt ID`: BIGINT>, "
     "`Task Info` STRUCT<`Task ID`: BIGINT, `Launch Time`: BIGINT, `Executor ID`: STRING>")
 
+TASK_END_SCHEMA = (
+    f"{TORN} STRING, `Event` STRING, `Stage ID` BIGINT, `Stage Attempt ID` BIGINT, "
+    "`Task Info` STRUCT<`Launch Time`: BIGINT, `Finish Time`: BIGINT, `Failed`: BOOLEAN>, "
+    "`Task Metrics` STRUCT<`Disk Bytes Spilled`: BIGINT, "
+    "`Shuffle Read Metrics`: STRUCT<`Remote Bytes Read`: BIGINT, `Local Bytes Read`: BIGINT>, "
+    "`Shuffle Write Metrics`: STRUCT<`Shuffle Bytes Written`: BIGINT>>")
+
 EVENT_SCHEMA = (
     f"{TORN} STRING, "
     "`Event` STRING, `App Name` STRING, `Timestamp` BIGINT, `User` STRING, "
@@ -49,6 +59,8 @@ EVENT_SCHEMA = (
 SQL_START = "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart"
 SQL_END = "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionEnd"
 
+STAGE_KEY = ["log_dir", "stage_id", "stage_attempt"]
+
 
 class QueryLog(NamedTuple):
     sessions: DataFrame
@@ -202,3 +214,53 @@ def running_tasks(lines: DataFrame) -> DataFrame:
             .join(queries, ["app_id", "execution_id"], "left")
             .select(F.col("app_id").alias("log_dir"), "task_id", "stage_id", "stage_attempt", "execution_id",
                     "command", "launch_time", "executor_id"))
+
+
+def stage_skew(lines: DataFrame) -> DataFrame:
+    """Per stage attempt with a finished task: tasks, failed ones, median and
+    longest time of the others and their ratio, bytes shuffled and spilled.
+    ``lines`` are event lines (app_id, value); metrics that a task lacks count
+    as 0."""
+    def total(*names: str):
+        return F.coalesce(F.sum(sum((F.coalesce(F.col(f"e.Task Metrics.{n}"), F.lit(0)) for n in names),
+                                    F.lit(0))), F.lit(0)).cast("long")
+
+    took = F.col("e.Task Info.Finish Time") - F.col("e.Task Info.Launch Time")
+    failed = F.coalesce("e.Task Info.Failed", F.lit(False))
+    ends = (lines.select("app_id", F.from_json("value", TASK_END_SCHEMA, WHOLE_LINES).alias("e"))
+            .filter(F.col(f"e.{TORN}").isNull() & (F.col("e.Event") == "SparkListenerTaskEnd"))
+            .select(F.col("app_id").alias("log_dir"), F.col("e.Stage ID").alias("stage_id"),
+                    F.col("e.Stage Attempt ID").alias("stage_attempt"), failed.alias("failed"),
+                    F.when(~failed, took).alias("ms"), "e").checkpoint())
+    stages = ends.groupBy(*STAGE_KEY).agg(
+        F.count(F.lit(1)).alias("tasks"), F.count_if("failed").alias("failed_tasks"), F.max("ms").alias("max_ms"),
+        total("Shuffle Read Metrics.Remote Bytes Read", "Shuffle Read Metrics.Local Bytes Read")
+        .alias("shuffle_read_bytes"),
+        total("Shuffle Write Metrics.Shuffle Bytes Written").alias("shuffle_write_bytes"),
+        total("Disk Bytes Spilled").alias("spilled_bytes"))
+    return (join_null_safe(stages, lower_medians(ends, STAGE_KEY, "ms"), STAGE_KEY, "left")
+            .select(*STAGE_KEY, "tasks", "failed_tasks", F.col("median").alias("median_ms"), "max_ms",
+                    F.when(F.col("median") != 0, F.col("max_ms") / F.col("median")).alias("skew"),
+                    "shuffle_read_bytes", "shuffle_write_bytes", "spilled_bytes"))
+
+
+STAGE_SKEW_SQL = """
+WITH e AS (SELECT log_dir, CASE WHEN json_valid(line) THEN line END AS j FROM event_log),
+t AS (SELECT log_dir, CAST(j->>'$."Stage ID"' AS BIGINT) AS stage_id,
+        CAST(j->>'$."Stage Attempt ID"' AS BIGINT) AS stage_attempt,
+        COALESCE(CAST(j->>'$."Task Info"."Failed"' AS BOOLEAN), false) AS failed,
+        CAST(j->>'$."Task Info"."Finish Time"' AS BIGINT) - CAST(j->>'$."Task Info"."Launch Time"' AS BIGINT) AS ms,
+        COALESCE(CAST(j->>'$."Task Metrics"."Shuffle Read Metrics"."Remote Bytes Read"' AS BIGINT), 0)
+          + COALESCE(CAST(j->>'$."Task Metrics"."Shuffle Read Metrics"."Local Bytes Read"' AS BIGINT), 0) AS bytes_read,
+        CAST(j->>'$."Task Metrics"."Shuffle Write Metrics"."Shuffle Bytes Written"' AS BIGINT) AS written,
+        CAST(j->>'$."Task Metrics"."Disk Bytes Spilled"' AS BIGINT) AS spilled
+      FROM e WHERE j->>'$."Event"' = 'SparkListenerTaskEnd')
+SELECT log_dir, stage_id, stage_attempt, COUNT(*) AS tasks, COUNT(*) FILTER (WHERE failed) AS failed_tasks,
+       quantile_disc(ms, 0.5) FILTER (WHERE NOT failed) AS median_ms, MAX(ms) FILTER (WHERE NOT failed) AS max_ms,
+       CASE WHEN quantile_disc(ms, 0.5) FILTER (WHERE NOT failed) <> 0
+            THEN MAX(ms) FILTER (WHERE NOT failed) / quantile_disc(ms, 0.5) FILTER (WHERE NOT failed) END AS skew,
+       CAST(SUM(bytes_read) AS BIGINT) AS shuffle_read_bytes,
+       CAST(COALESCE(SUM(written), 0) AS BIGINT) AS shuffle_write_bytes,
+       CAST(COALESCE(SUM(spilled), 0) AS BIGINT) AS spilled_bytes
+FROM t GROUP BY ALL
+"""

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["finance_facts", "table_catalog", "row_groups", "recorded_counts",
           "stat_catalog", "user_sessions", "exec_requests", "request_steps",
-          "query_catalog", "query_plans", "plan_runtime", "command_log"]
+          "query_catalog", "query_plans", "plan_runtime", "command_log", "event_log"]
 
 
 def duck(folder: str, sql: str):

@@ -10,9 +10,11 @@ from tablewarden.operators import drift as dr
 from tablewarden.operators import query_store as qs
 from tablewarden.operators import requests as req
 from tablewarden.operators import selection as sel
+from tablewarden.operators import usage
 from tablewarden.plans import layout as lay_jobs
 from tablewarden.plans import stats as st_jobs
 from tablewarden.plans import workload as wl
+from tablewarden.sources import event_log
 
 CASES = [
     (lay_jobs.select_tables, sel.SELECT_TABLES_SQL),
@@ -47,6 +49,10 @@ CASES = [
     (wl.data_movement_share, req.DATA_MOVEMENT_SHARE_SQL),
     (wl.interrupted_commands, cmd.INTERRUPTED_COMMANDS_SQL),
     (wl.maintenance_run_summary, cmd.MAINTENANCE_RUN_SUMMARY_SQL),
+    (wl.table_usage, usage.TABLE_USAGE_SQL),
+    (wl.maintenance_effect, usage.MAINTENANCE_EFFECT_SQL),
+    (wl.peak_concurrency, usage.PEAK_CONCURRENCY_SQL),
+    (wl.stage_skew_report, event_log.STAGE_SKEW_SQL),
 ]
 
 
