@@ -10,8 +10,6 @@ their own column from Parquet and avoid the row expansion that several
 from __future__ import annotations
 
 import math
-from functools import reduce
-
 import pandas as pd
 
 from pyspark.sql import Column, DataFrame
@@ -41,11 +39,11 @@ def in_sample(df: DataFrame, rate: int, seed: int = 17) -> Column:
 
 
 def _distinct_counts(df: DataFrame, columns: list[str], label: str) -> DataFrame:
-    """(column_name, <label>) with the exact distinct non-null count of each column."""
-    parts = [df.select(c).filter(F.col(c).isNotNull()).distinct()
-             .agg(F.count(F.lit(1)).alias(label))
-             .select(F.lit(c).alias("column_name"), label) for c in columns]
-    return reduce(DataFrame.unionByName, parts)
+    """(column_name, <label>) with the exact distinct non-null count of each
+    column, in one scan."""
+    counts = df.agg(*[F.count_distinct(c).alias(f"d_{i}") for i, c in enumerate(columns)])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"d_{i}").alias(label)) for i, c in enumerate(columns)])))
 
 
 def profile_columns(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -133,7 +133,7 @@ def runtime_trend_daily(runtime: DataFrame) -> DataFrame:
     """Executions, weighted mean duration, plans and aborted executions per
     UTC day."""
     aborted = F.col("execution_type").isin("Aborted", "Exception")
-    g = runtime.groupBy(F.to_date("interval_start").alias("day")).agg(
+    g = runtime.groupBy(F.date_from_unix_date(F.floor(F.unix_micros("interval_start") / 86_400_000_000).cast("int")).alias("day")).agg(
         F.sum("count_executions").cast("long").alias("executions"),
         F.sum(F.col("avg_duration") * F.col("count_executions")).alias("weighted"),
         F.count_distinct("plan_id").alias("plans"),

@@ -182,12 +182,16 @@ def test_stats_job_executes(spark):
     profiles = spark.read.parquet(f"{base}/profiles")
     assert profiles.select("object_id").distinct().count() == 1
     assert profiles.filter("column_name = 'account_key'").first()["row_count"] == 3000
+    assert {r["column_name"] for r in profiles.filter("statistics_name = 'u1'").collect()} == {"date_key", "amount"}
+    assert [r["column_name"] for r in profiles.filter("statistics_name = 'a1'").collect()] == ["date_key"]
     saved = spark.read.parquet(f"{base}/recorded")
     after = dr.table_drift(saved, lay.count_rows(groups)).first()
     assert float(after["stats_difference_percent"]) == 0
     log = cmd.command_history(spark.read.parquet(f"{base}/log")).collect()
     kinds = Counter(r["command_type"] for r in log)
     assert kinds == {"UPDATE_STATISTICS": 3, "DROP_STATISTICS": 1}
+    infos = {r["extended_info"] for r in spark.read.parquet(f"{base}/log").filter("statistics_name = 'u1'").collect()}
+    assert all("<Columns>date_key, amount</Columns>" in info for info in infos)
     assert all(r["status"] == "succeeded" for r in log)
     assert {r["stat_name"] for r in spark.read.parquet(f"{base}/stats").collect()} == {"u1"}
     dry_base = tempfile.mkdtemp(prefix="tw-dry-", dir="/tmp")
