@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.operators import commands as cmd
 from tablewarden.operators import drift as dr
+from tablewarden.operators import query_store as qs
 from tablewarden.operators import requests as req
 from tablewarden.schemas import STAT_CATALOG
 
@@ -65,3 +66,18 @@ def test_statistics_detail_and_refresh(spark):
                       "s3": ("datekey", "system", None, 200), "s4": ("DateKey", "auto", None, 100)}
     chosen = dr.recommend_column_refresh(stats, drift, "%.%.datekey", level=20).collect()
     assert [(r["stat_name"], r["column_name"], r["sample_rate"]) for r in chosen] == [("s1", "DateKey", 100)]
+
+
+def test_hours_and_days_are_utc_in_any_session_zone(spark):
+    at = "timestamp_seconds(1704065400)"  # 2023-12-31 23:30 UTC, already January in Kolkata
+    requests = spark.range(1).selectExpr(f"{at} AS submit_time", "'Completed' AS status", "5L AS total_elapsed_time")
+    runtime = spark.range(1).selectExpr(f"{at} AS interval_start", "'Regular' AS execution_type", "1L AS plan_id",
+                                        "2L AS count_executions", "3D AS avg_duration")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        hour = req.hourly_request_load(requests).select(F.unix_seconds("hour")).first()[0]
+        day = qs.runtime_trend_daily(runtime).first()["day"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert hour == 1704065400 - 1800 and day == dt.date(2023, 12, 31)
