@@ -92,8 +92,9 @@ def local_roots(linked: np.ndarray) -> np.ndarray:
 
 def find_links(keys: DataFrame, items: DataFrame,
                similar: Callable[[list, np.ndarray], np.ndarray]) -> DataFrame:
-    """Links between similar items: row, links (how many items it is linked to, in part)
-    and other (a smaller row that it is linked to, over others perhaps, or itself).
+    """Links between similar items: row, links (how many items it is linked to, in part),
+    other (a smaller row that it is linked to, over others perhaps, or itself) and
+    least (the smallest row that it is linked to directly, in part).
 
     ``keys`` has row and key; ``items`` has row and payload, and may repeat a row's.
     ``similar`` takes payloads and a matrix of the pairs in question, and returns a matrix
@@ -121,10 +122,12 @@ def find_links(keys: DataFrame, items: DataFrame,
             linked = similar([bundle["payload"].iat[i] for i in at], fresh) & fresh
             links = linked.sum(axis=1)
             some = links > 0
-            out.append(pd.DataFrame({"row": rows, "links": links, "other": rows[local_roots(linked)]})[some])
-        return pd.concat(out) if out else pd.DataFrame({"row": [], "links": [], "other": []}, dtype="int64")
+            out.append(pd.DataFrame({"row": rows, "links": links, "other": rows[local_roots(linked)],
+                                     "least": rows[linked.argmax(axis=1)]})[some])
+        return pd.concat(out) if out else pd.DataFrame({"row": [], "links": [], "other": [], "least": []},
+                                                       dtype="int64")
 
-    return work.groupBy("bundle").applyInPandas(compare, "row long, links long, other long")
+    return work.groupBy("bundle").applyInPandas(compare, "row long, links long, other long, least long")
 
 
 def join_classes(links: DataFrame) -> DataFrame:

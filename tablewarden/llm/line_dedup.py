@@ -5,11 +5,15 @@ holds unchanged, at nearly the same place. So each line is looked up by its own
 and by the substrings where a shorter or equally long line's segments could lie. Lines
 that meet are compared by an edit distance that follows the few diagonals within K, all
 at once, as bits.
+
+K grows with the length of the shorter line, as two edits make another word of a short one.
+A line goes only if it is like one that stays, so likeness never adds up over a chain.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -17,15 +21,26 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.llm.buckets import find_links, join_classes
+from tablewarden.functions.frames import broadcast_if_small
+from tablewarden.functions.ranking import running_total
+from tablewarden.llm.buckets import find_links
 from tablewarden.llm.exact_dedup import WHITE_SPACE
 from tablewarden.sources.tables import table_path
 
 EDITS = 2
+#: A line may differ by one edit for each so many characters, and by EDITS at most.
+CHARACTERS_PER_EDIT = 10
+#: Up to so many hashes of lines are sent to every executor.
+BROADCAST_LINES = 1_000_000
 #: So many lines are remembered by a task, about, and then forgotten at once.
 REMEMBERED = 500_000
 
 
+def allowed(length: int, edits: int) -> int:
+    """Edits that may turn a line of ``length`` into one that is as long or longer."""
+    return min(edits, length // CHARACTERS_PER_EDIT)
+
+
 def segments(length: int, edits: int) -> list[tuple[int, int]]:
     """Start and end of the ``edits`` + 1 even segments of a line, the longer ones last."""
     size, longer = divmod(length, edits + 1)
@@ -117,7 +132,8 @@ def line_keys(lines: DataFrame, edits: int) -> DataFrame:
                 seen.add(digest)
                 n = len(line)
                 if n not in known:
-                    known[n] = [(other * 64 + k, a, b) for other, k, a, b in places(n, edits)]
+                    known[n] = [(other * 64 + k, a, b) for e in range(1, edits + 1)
+                                for other, k, a, b in places(n, e) if allowed(other, edits) == e]
                 out.append(np.array([xxhash.xxh3_64_intdigest(line[a:b], seed) for seed, a, b in known[n]],
                                     dtype=np.uint64).view(np.int64))
             yield pd.Series(out, dtype=object)
@@ -126,31 +142,57 @@ def line_keys(lines: DataFrame, edits: int) -> DataFrame:
     return lines.select("row", F.explode(found("line")).alias("key"))
 
 
-def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
-    """One row per document: doc_id, n_lines and repeats (the numbers of lines to drop).
+def near_lines(lines: DataFrame, edits: int) -> DataFrame:
+    """The distinct lines (row) that are like an earlier one that stays.
 
-    Lines are alike if ``edits`` character edits turn one into the other, directly or over
-    others, white space at their ends aside. The first of them stays, by doc_id and
-    number. Lines of at most ``edits`` characters must be equal. Blank lines don't count;
-    lines are numbered from 0 with them. Null texts have no lines. Rows that repeat a
-    doc_id are one document, and its lines repeat. Extra columns are ignored.
+    Lines are taken by their first occurrence. One that is like no earlier line stays, and
+    those whose earliest like it is go; then the same is asked of the rest.
     """
-    def similar(lines: list[str], asked: np.ndarray) -> np.ndarray:
+    def similar(texts: list[str], asked: np.ndarray) -> np.ndarray:
         out = np.zeros_like(asked)
         for i, j in zip(*np.nonzero(np.triu(asked))):
-            out[i, j] = out[j, i] = within(lines[i], lines[j], edits)
+            a, b = texts[i], texts[j]
+            out[i, j] = out[j, i] = within(a, b, allowed(min(len(a), len(b)), edits))
         return out
 
+    def links(some: DataFrame) -> DataFrame:
+        return find_links(line_keys(some, edits), some.select("row", F.col("line").alias("payload")), similar)
+
+    linked = broadcast_if_small(links(lines).select("row").distinct(), BROADCAST_LINES)
+    firsts = (lines.join(linked, "row").groupBy(F.col("row").alias("hash"))
+              .agg(F.min(F.struct("doc_id", "line_no")).alias("place"), F.first("line").alias("line")))
+    left = running_total(firsts, [F.col("place")], F.lit(1).cast("long"), "row").select("row", "hash", "line").checkpoint()
+    gone = [left.select("hash").limit(0)]
+    while True:
+        least = links(left).groupBy("row").agg(F.min("least").alias("least")).checkpoint()
+        later = least.filter("least < row")
+        if later.isEmpty():
+            return reduce(DataFrame.unionAll, gone).withColumnRenamed("hash", "row")
+        stay = least.filter("least > row").select(F.col("row").alias("least"))
+        left = (left.join(least.select("row"), "row")
+                .join(later.join(stay, "least").select("row", F.lit(True).alias("near")), "row", "left").checkpoint())
+        gone.append(left.filter("near").select("hash"))
+        left = left.filter("near is null").drop("near")
+
+
+def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
+    """One row per document: doc_id, n_lines and repeats (the numbers of lines to drop).
+
+    A line repeats if it equals an earlier one, by doc_id and number, or if a few character
+    edits turn it into an earlier line that stays: one for each ten characters of the
+    shorter line, ``edits`` at most. White space at a line's ends doesn't count. Blank lines
+    don't count either; lines are numbered from 0 with them. Null texts have no lines. Rows
+    that repeat a doc_id are one document, and its lines repeat. Extra columns are ignored.
+    """
     lines = text_lines(docs)
-    found = find_links(line_keys(lines, edits), lines.select("row", F.col("line").alias("payload")), similar)
-    alike = join_classes(found.checkpoint())
-    placed = (lines.select("doc_id", "line_no", "row").join(alike, "row", "left")
-              .select("doc_id", "line_no", F.coalesce("root", "row").alias("class")).checkpoint())
-    firsts = (placed.groupBy("class")
+    near = near_lines(lines, edits).withColumn("near", F.lit(True))
+    placed = lines.select("doc_id", "line_no", "row").join(near, "row", "left").checkpoint()
+    firsts = (placed.groupBy("row")
               .agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count(F.lit(1)).alias("n"))
-              .filter("n > 1").select("class", "first").checkpoint())
-    repeat = F.col("first").isNotNull() & ~F.struct("doc_id", "line_no").eqNullSafe(F.col("first"))
-    counts = (placed.join(firsts, "class", "left").groupBy(F.col("doc_id").alias("_id"))
+              .filter("n > 1").select("row", "first").checkpoint())
+    repeat = F.col("near").isNotNull() | (
+        F.col("first").isNotNull() & ~F.struct("doc_id", "line_no").eqNullSafe(F.col("first")))
+    counts = (placed.join(firsts, "row", "left").groupBy(F.col("doc_id").alias("_id"))
               .agg(F.count(F.lit(1)).alias("n_lines"),
                    F.sort_array(F.collect_list(F.when(repeat, F.col("line_no")))).alias("repeats")))
     return (docs.select("doc_id").join(counts, F.col("doc_id").eqNullSafe(F.col("_id")), "left")

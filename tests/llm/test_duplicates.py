@@ -130,3 +130,20 @@ def test_repeated_lines(make_docs):
     texts = {r.doc_id: r.text for r in left.collect()}
     assert texts[1] == f"{line}\n\nab" and texts[2] == "ac" and texts[3] is None and texts[4] == "\n \n"
     assert line_dedup.repeated_lines(make_docs([])).count() == 0
+
+
+def test_lines_go_only_if_like_one_that_stays(make_docs):
+    texts = ["Ensch.", "Ensth.", "Haath.", "Haanth.", "Ensch."]  # each within two edits of the next
+    for _ in range(25):
+        line = "".join(random.choices("abcdefgh ", k=random.choice([8, 12, 19, 30, 60]))).strip()
+        for _ in range(random.randint(1, 8)):
+            texts.append(line)
+            line = changed(line, 2).strip() or "a"
+    stay, want = [], []
+    for i, a in enumerate(texts):
+        if any(distance(a, b) <= min(2, len(a) // 10, len(b) // 10) for b in stay):
+            want.append(i)
+        else:
+            stay.append(a)
+    got = line_dedup.repeated_lines(make_docs(list(enumerate(texts)))).collect()
+    assert sorted(r.doc_id for r in got if r.repeats) == want and want[0] == 4
