@@ -25,8 +25,10 @@ ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:
 ASSIGN_WORDS = ("passw", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
-#: Base64 that may go on over lines, as in key files.
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_-]{32,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+#: The first line of base64 that begins as a key does. It may follow a written line break or a key file's dashes.
+ENCODED = re.compile(r"(?:(?<![A-Za-z0-9+/_.-])|(?<=\\[nrt])|(?<=-----))(?=M[A-P]|b3BlbnNza|AAAA[B-P])[A-Za-z0-9+/_-]{32,}")
+#: A further line of it, perhaps indented, after a line break that may be written as \n.
+NEXT_LINE = re.compile(r"[ \t]*(?:\r?\n|(?:\\+r)?\\+n)[ \t]*([A-Za-z0-9+/_-]+)")
 HEX_BYTES = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){32,}(?![0-9A-Fa-f])")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_.-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
 LONG_WORD = re.compile(r"(?<!\S)\S{32}")
@@ -35,6 +37,8 @@ LONG_WORD = re.compile(r"(?<!\S)\S{32}")
 KINDS = ("assign", "access", "hex", "key", "signed")
 #: Names that begin a public key in wire format.
 WIRE_KEYS = (b"ssh-rsa", b"ssh-dss", b"ssh-ed25519", b"ecdsa-sha2-")
+#: Fields of a public key, its name included; elliptic ones have three.
+WIRE_FIELDS = {b"ssh-rsa": 3, b"ssh-dss": 5, b"ssh-ed25519": 2}
 PRIVATE_MAGIC = b"openssh-key-v1\0"
 
 Span = tuple[int, int, int]
@@ -77,15 +81,31 @@ def fields(data: bytes, start: int, end: int) -> list[tuple[int, int, int]]:
     return out
 
 
+def wire_fields(data: bytes, at: int, most: float) -> tuple[int, int]:
+    """How many fields with a four-byte length follow from ``at``, up to ``most``, and where they end."""
+    n = 0
+    while n < most and at + 4 <= len(data) and (end := at + 4 + int.from_bytes(data[at:at + 4], "big")) <= len(data):
+        at, n = end, n + 1
+    return n, at
+
+
+def is_wire_key(data: bytes) -> bool:
+    return data[:3] == b"\0\0\0" and data[4:].startswith(WIRE_KEYS)
+
+
 def key_size(data: bytes) -> int:
     """Bytes of the key that ``data`` begins with; 0 if there is none."""
     if data.startswith(PRIVATE_MAGIC):
-        return len(data)
-    if data[:3] == b"\0\0\0" and data[4:].startswith(WIRE_KEYS):
-        at = parts = 0
-        while at + 4 <= len(data) and at + 4 + int.from_bytes(data[at:at + 4], "big") <= len(data):
-            at, parts = at + 4 + int.from_bytes(data[at:at + 4], "big"), parts + 1
-        return at if parts >= 2 else 0
+        # cipher, key derivation and its options; a count; so many public keys and the private part
+        n, at = wire_fields(data, len(PRIVATE_MAGIC), 3)
+        keys = int.from_bytes(data[at:at + 4], "big") + 1
+        m, end = wire_fields(data, at + 4, keys)
+        return end if n == 3 and m == keys else len(data)
+    if is_wire_key(data):
+        name = data[4:4 + data[3]]
+        usual = 3 if name.startswith(b"ecdsa-") and b"-cert-" not in name else float("inf")
+        n, end = wire_fields(data, 0, WIRE_FIELDS.get(name, usual))
+        return end if n >= 2 else 0
     outer = field(data, 0)
     if outer is None or outer[0] != 0x30 or outer[2] > len(data):
         return 0
@@ -99,6 +119,33 @@ def key_size(data: bytes) -> int:
     return outer[2] if private or public else 0
 
 
+def encoded_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of the keys in base64, over as many lines as each one needs."""
+    at = 0
+    while first := ENCODED.search(text, at):
+        at = first.end()
+        head = decoded(first[0])
+        outer = field(head, 0)
+        if head.startswith(PRIVATE_MAGIC) or is_wire_key(head):
+            wanted = len(text)
+        else:
+            wanted = -(-outer[2] * 4 // 3) if outer else 0
+        lines, held = [first.span()], len(first[0])
+        while held < wanted and (more := NEXT_LINE.match(text, lines[-1][1])):
+            lines.append(more.span(1))
+            held += len(more[1])
+        if size := key_size(decoded("".join(text[a:b] for a, b in lines))):
+            # the span ends with the character that holds the key's last bits
+            left = -(-size * 4 // 3)
+            for start, end in lines:
+                if left <= end - start:
+                    break
+                left -= end - start
+            at = start + min(left, end - start)
+            at += len(re.match("={0,2}", text[at:at + 2])[0])
+            yield first.start(), at
+
+
 def is_signed_token(head: str, body: str) -> bool:
     """Whether the first part is a header that names an algorithm, and there is a payload."""
     try:
@@ -124,14 +171,7 @@ def structure_spans(text: str) -> list[Span]:
     if not LONG_WORD.search(text):
         return []
     found = [(m.start(), 4, m.end()) for m in SIGNED.finditer(text) if is_signed_token(m[1], m[2])]
-    for m in ENCODED.finditer(text):
-        if size := key_size(decoded(m[0])):
-            # the span ends with the character that holds the key's last bits
-            left, end = -(-size * 4 // 3), m.start()
-            while left:
-                left -= not text[end].isspace()
-                end += 1
-            found.append((m.start(), 3, end + len(re.match("={0,2}", text[end:end + 2])[0])))
+    found += [(start, 3, end) for start, end in encoded_keys(text)]
     for m in HEX_BYTES.finditer(text):
         if size := key_size(bytes.fromhex(m[0])):
             found.append((m.start(), 3, m.start() + 2 * size))

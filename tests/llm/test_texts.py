@@ -97,6 +97,29 @@ def test_secrets(make_docs):
     assert (got[3].n_access, got[3].n_hex, got[2].n_assign, got[4].n_assign) == (1, 1, 1, 0)
 
 
+def test_encoded_keys_in_common_layouts():
+    # keys made up for the test: the right structure around zeros, without padding
+    key = base64.b64encode(field(0x30, field(2, b"\0") + field(2, b"\0" * 60) * 8 + field(2, b"\0" * 2))).decode()
+    wire = base64.b64encode(b"\0\0\0\x0bssh-ed25519" + b"\0\0\0\x20" + b"\1" * 32).decode()
+    part = lambda x: len(x).to_bytes(4, "big") + x
+    private = base64.b64encode(b"openssh-key-v1\0" + part(b"none") * 2 + part(b"") + b"\0\0\0\1" + part(b"\1" * 51)
+                               + part(b"\2" * 136)).decode()
+    assert not {key[-1], wire[-1], private[-1]} & {"="}
+    lines = lambda text, between: between.join(text[i:i + 64] for i in range(0, len(text), 64))
+    for body in (key, private):
+        for before, between, after in (("PRIVATE_KEY=", "", ""), ('"-----BEGIN KEY-----\\n', "\\n", '\\n-----END KEY-----"'),
+                                       ("key: |\n    -----\n    ", "\n    ", "\n    -----END"), ("KEY-----", "", "-----END"),
+                                       ("a\r\n", "\r\n", "\r\n-----END"), ("Z" * 64 + "\n", "\n", "\n" + "Z" * 64)):
+            folded = lines(body, between)
+            assert secret_spans.structure_spans(before + folded + after) == [(len(before), 3, len(before + folded))]
+    for several in ([key] * 3, [wire] * 3, [private, wire, key]):
+        text, want = "", []
+        for one in several:
+            want.append((len(text), 3, len(text + one)))
+            text += one + "\n"
+        assert secret_spans.structure_spans(text) == want
+
+
 def test_languages(make_docs):
     kinds = {"aa": ["baka", "kaba", "abak"], "bb": ["miti", "timi", "itim"]}
     labelled = make_docs([(i, prose(20, w), lang) for lang, w in kinds.items() for i in range(60)] + [(99, None, "aa")])
