@@ -34,6 +34,8 @@ NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
           "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"}
+#: Elements that stand outside a page's body, and the body.
+OUTER = {"html", "head", "body"}
 #: Elements that end an open one of the kinds named.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}}
@@ -78,12 +80,26 @@ class Page:
 
 
 def parse(source: str | None) -> Page:
-    """The tree of a page's block elements. Missing and stray end tags are tolerated."""
-    source, page = source or "", Page()
-    elements, stack, block, at, linked = page.elements, [0], 0, 0, 0
+    """The tree of a page's block elements. Missing and stray end tags are tolerated.
+
+    What stands outside the page's body belongs to it; if there is none, one is implied.
+    """
+    source, page = (source or "").removeprefix("\ufeff"), Page()
+    elements, stack, block, at, linked, body = page.elements, [0], 0, 0, 0, 0
+
+    def enter_body() -> None:
+        nonlocal body
+        if len(stack) == 1:
+            if not body:
+                body = len(elements)
+                elements.append(Element("body", set(), 0, 1, elements[0].children))
+                elements[0].children += 1
+            stack.append(body)
+
     for m in [*TAG.finditer(source), None]:
         text = html.unescape(source[at:m.start() if m else len(source)])
         if text and not text.isspace():
+            enter_body()
             e, n = elements[stack[-1]], len(text)
             e.own, e.text, e.links = e.own + n, e.text + n, e.links + n * (linked > 0)
             e.marks += sum(map(text.count, ".,!?;:"))
@@ -110,6 +126,10 @@ def parse(source: str | None) -> Page:
         ends = ENDS.get(tag, {"p"})
         while len(stack) > 1 and (elements[stack[-1]].tag == "p" or elements[stack[-1]].tag in ends):
             stack.pop()
+        if tag in OUTER:
+            body = len(elements) if tag != "head" else body
+        else:
+            enter_body()
         up = elements[stack[-1]]
         names = {w.lower() for a in ATTRIBUTE.findall(m[4]) for w in NAME.findall(a)} if m[4] else set()
         elements.append(Element(tag, names, stack[-1], up.depth + 1, up.children))

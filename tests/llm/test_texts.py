@@ -159,7 +159,12 @@ def test_page_texts(spark):
                 f'<footer>&copy; {prose(4)}</footer></html>')
 
     rows = [(i, "u", page(i)) for i in range(80)]
-    odd = [(100, "u", None), (101, None, ""), (102, "u", "<"), (103, "u", "<article><p>a\n b<br>c &lt;<b>d</b></p>")]
+    loose = [f"{prose(40)}, {prose(9)}." for _ in range(4)]
+    bare = [(110, "u", "<br>".join(loose)), (111, "u", f"<h1>{loose[0]}</h1>{loose[1]}<br><b>{loose[2]}</b><p>{loose[3]}"),
+            (112, "u", f"<html><body><p>{loose[0]}</p></body></html>{loose[1]}<br>{loose[2]}<p>{loose[3]}</p>"),
+            (113, "u", f"<title>a</title>{loose[0]}<br>{loose[1]}<br>{loose[2]}<p>{loose[3]}</p>"
+                       f'<footer><a href="/">{prose(2)}</a></footer>')]
+    odd = [*bare, (100, "u", None), (101, None, ""), (102, "u", "<"), (103, "u", "<article><p>a\n b<br>c &lt;<b>d</b></p>")]
     pages = spark.createDataFrame(rows + odd, "page_id long, url string, html string")
     got = {r.page_id: r for r in page_text.extract_text(pages, page_text.page_sample(pages)).collect()}
     for i, _, source in rows:
@@ -167,5 +172,6 @@ def test_page_texts(spark):
         want = " ".join(re.sub("<[^>]+>", " ", main).replace("&amp;", "&").split())
         assert got[i].text == want and got[i].n_chars == len(want)
     assert [got[i].text for i in (100, 101)] == ["", ""]
+    assert all(got[i].text == " ".join(loose) for i, _, _ in bare)
     plain = {r.page_id: r.text for r in page_text.extract_text(pages, pages.limit(0)).collect()}
     assert plain[103] == "a b c <d"
