@@ -3,7 +3,8 @@
 Words are hashed through fixed masks that ignore some positions, so a passage with a
 replaced word still shares hashes with its original. Where a document and a benchmark
 item share one, they are laid over each other at that place and their words compared:
-a window in which most words agree is a leak.
+a window in which most words agree is a leak. The masks leave no gap: however the replaced
+words of a leak are placed, one mask fits between them.
 """
 
 from __future__ import annotations
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 
 from tablewarden.sources.tables import table_path
 
-#: Positions of the words that count, out of a span of eight.
-MASKS = ((0, 1, 3, 4, 7), (0, 2, 3, 5, 6))
-SPAN = 8
+#: Positions of the words that count. One of them fits into any 8 words without one, and any 10 without two.
+MASKS = ((0, 1, 2, 4, 5), (0, 1, 3, 5, 6), (0, 1, 2, 5, 6))
+#: Items of fewer words are found by all their words in a row.
+SHORT = 8
 #: A leak is a window of this many words (a whole item, if shorter) of which SHARE agree.
 WINDOW = 13
 SHARE = 0.8
@@ -31,14 +33,21 @@ def word_ids(text: Column) -> Column:
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def with_seeds(texts: DataFrame, ids: str, at: str) -> DataFrame:
-    """``texts`` with a row for each place and mask: ``at``, and the hash of the words there as ``seed``."""
-    words = F.col(ids)
-    under = [F.xxhash64(F.lit(k), *[F.get(words, F.col(at) + p) for p in mask])
-             for k, mask in enumerate(MASKS)]
+def with_seeds(texts: DataFrame, ids: str, at: str, masks: list[tuple[int, ...]], whole: bool = False) -> DataFrame:
+    """``texts`` with a row for each place and mask that fits there: ``at``, and the hash of the words as ``seed``.
+
+    With ``whole``, texts under ``SHORT`` words only have the mask of all their words, and
+    others only the usual ones.
+    """
+    words, size = F.col(ids), F.size(ids)
+    under = []
+    for k, mask in enumerate(masks):
+        fits = F.col(at) + mask[-1] < size
+        if whole:
+            fits &= size >= SHORT if k < len(MASKS) else size == len(mask)
+        under.append(F.when(fits, F.xxhash64(F.lit(k), *[F.get(words, F.col(at) + p) for p in mask])))
     return (texts.select("*", F.posexplode_outer(words).alias(at, "_word")).drop("_word")
-            .filter(F.col(at) <= F.size(words) - SPAN)
-            .withColumn("seed", F.explode(F.array(*under))))
+            .withColumn("seed", F.explode(F.array(*under))).filter("seed is not null"))
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -46,13 +55,15 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     item_id, equal_words (most in one window) and word_at (where the item would begin
     in the document, counted in words from 0; below 0 if its beginning is missing).
 
-    Null texts count as empty. Texts of under eight words neither leak nor are leaked.
-    Repeated documents and items each count by their id. Extra columns are ignored.
+    Null texts count as empty. Items under eight words leak where a document has all their
+    words in a row, so a single common word is found in most documents. Repeated documents and items each count by their id. Extra columns are ignored.
     """
-    items = with_seeds(benchmark.select("item_id", word_ids(F.col("text")).alias("item")),
-                       "item", "item_at").checkpoint()
+    worded = benchmark.select("item_id", word_ids(F.col("text")).alias("item"))
+    sizes = worded.select(F.size("item").alias("n")).filter((F.col("n") > 0) & (F.col("n") < SHORT)).distinct()
+    masks = [*MASKS, *(tuple(range(row.n)) for row in sizes.collect())]
+    items = with_seeds(worded, "item", "item_at", masks, whole=True).checkpoint()
     scans = max(1, -(-items.count() // SEEDS_PER_SCAN))
-    places = with_seeds(docs.select("doc_id", word_ids(F.col("text")).alias("ids")), "ids", "at")
+    places = with_seeds(docs.select("doc_id", word_ids(F.col("text")).alias("ids")), "ids", "at", masks)
     start = F.col("at") - F.col("item_at")
     # words before or after the document are null there, and so differ
     same = F.transform("item", lambda word, i: F.coalesce(F.get("ids", start + i) == word, F.lit(False)))

@@ -6,6 +6,7 @@ import json
 import os
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -36,6 +37,21 @@ def test_benchmark_leaks(make_docs, spark):
     assert decontamination.benchmark_leaks(make_docs(rows), items.limit(0)).count() == 0
 
 
+def test_leaks_are_found_wherever_words_are_replaced(make_docs, spark):
+    texts = {n: " ".join(f"{chr(97 + n)}{i}" for i in range(n)) for n in (1, 3, 7, 8, 9, 10, 13)}
+    items = spark.createDataFrame(list(texts.items()), "item_id int, text string")
+    docs, want = [], set()
+    for n, most in ((1, 0), (3, 0), (7, 0), (8, 1), (9, 1), (10, 2), (13, 2)):
+        for count in range(most + 2):
+            for places in combinations(range(n), count):
+                words = ["other" if i in places else w for i, w in enumerate(texts[n].split())]
+                if count <= most:
+                    want.add((len(docs), n, n - count))
+                docs.append((len(docs), " ".join(words)))
+    got = decontamination.benchmark_leaks(make_docs(docs), items).collect()
+    assert {(r.doc_id, r.item_id, r.equal_words) for r in got} == want
+
+
 def test_mix_meets_weights(make_docs, spark):
     rows = [(i, "text", None, "big" if i % 10 else None) for i in range(20_000)]
     weights = spark.createDataFrame([("big", 1.0), (None, 3.0)], "source string, weight double")
