@@ -20,7 +20,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.llm.language import held_out
@@ -207,14 +207,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE)
     return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "toxic")
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """One row per document: doc_id, score (0 to 1; higher is likelier toxic) and predicted (1 or 0).
-
-    ``labelled`` (text, toxic) is learned from on the driver and should be a bounded
-    sample. Without an example of each label all scores are 0. Whole texts are read; null
-    ones count as empty and are scored too. Repeated rows give repeated results. Extra
-    columns are ignored.
-    """
+def toxicity_score(docs: DataFrame, labelled: DataFrame) -> Column:
+    """The score of each row's ``text``, from 0 to 1, learned from ``labelled`` on the driver."""
     rows = labelled.toPandas()
     learned = learn(zip(rows["text"], rows["toxic"] == 1)) if rows["toxic"].nunique() == 2 else None
     model = docs.sparkSession.sparkContext.broadcast(learned)
@@ -225,14 +219,24 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
             yield pd.Series(np.concatenate([score(texts[i:i + 200].tolist()) for i in range(0, len(texts), 200)]
                                            or [np.zeros(0)]))
 
-    return (docs.select("doc_id", F.pandas_udf(scores, "double")("text").alias("score"))
+    return F.pandas_udf(scores, "double")("text")
+
+
+def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """One row per document: doc_id, score (0 to 1; higher is likelier toxic) and predicted (1 or 0).
+
+    ``labelled`` (text, toxic) is learned from on the driver and should be a bounded
+    sample. Without an example of each label all scores are 0. Whole texts are read; null
+    ones count as empty and are scored too. Repeated rows give repeated results. Extra
+    columns are ignored.
+    """
+    return (docs.select("doc_id", toxicity_score(docs, labelled).alias("score"))
             .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int")))
 
 
 def drop_toxic(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """``docs`` without those predicted to be toxic. Rows without a doc_id stay."""
-    toxic = score_toxicity(docs, labelled).filter("predicted = 1").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows predicted to be toxic, each judged by its own text."""
+    return docs.filter(toxicity_score(docs, labelled) < THRESHOLD)
 
 
 def training_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -163,6 +163,9 @@ def test_toxicity(make_docs, spark):
     assert sum(got[i] == i % 2 for i in range(60)) >= 57
     assert (got[100], got[101], got[102]) == (1, 0, 0)
     assert toxicity.drop_toxic(make_docs(rows), labelled).filter("doc_id = 100").isEmpty()
+    for shared in (None, 7):  # rows that nothing but their text tells apart
+        kept = toxicity.drop_toxic(make_docs([(shared, t) for _, t in rows]), labelled).collect()
+        assert sorted(r.text or "" for r in kept) == sorted(t or "" for i, t in rows if not got[i])
     none = toxicity.score_toxicity(make_docs(rows), labelled.filter("toxic = 0"))
     assert none.agg(F.max("score")).first()[0] == 0
 
