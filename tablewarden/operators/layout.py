@@ -108,9 +108,7 @@ def health_measures(agg: DataFrame, target_rows: int = IDEAL_ROWS,
     return (agg.withColumn("compressed_row_avg", avg)
             .withColumn("fragmentation_density",
                         F.when(has_c, units_to_decimal(
-                            F.lit(10_000) - ratio_units(
-                                F.col("compressed_row_count"),
-                                F.col("compressed_rowgroup_count") * ideal, 4), 2)))
+                            F.lit(10_000) - ratio_units(F.col("compressed_row_avg"), ideal, 4), 2)))
             .withColumn("fragmentation_deletes",
                         units_to_decimal(ratio_units(F.col("deleted_row_count"), per_dist, 4), 2))
             .withColumn("fragmentation_open",
@@ -123,8 +121,8 @@ def layout_health(row_groups: DataFrame, target_rows: int = IDEAL_ROWS,
                   distributions: int = DISTRIBUTIONS) -> DataFrame:
     """Nine counts and three fragmentation measures per table partition.
 
-    ``fragmentation_density`` compares the mean compressed group with the
-    ideal one (a full group for large tables, else the largest group);
+    ``fragmentation_density`` compares the mean compressed group (in whole
+    rows) with the ideal one (a full group for large tables, else the largest group);
     ``fragmentation_deletes`` and ``fragmentation_open`` are shares of one
     group per distribution and may exceed 100.
     """
@@ -413,8 +411,7 @@ b AS (
 SELECT object_id, partition, row_count, row_group_count, deleted_row_count,
   open_deleted_row_count, open_row_count, open_rowgroup_count, compressed_rowgroup_count,
   compressed_row_count, compressed_row_max, compressed_row_avg,
-  CAST(CAST(10000 - (CAST(compressed_row_count AS HUGEINT) * 20000 + compressed_rowgroup_count * ideal)
-                     // (2 * NULLIF(compressed_rowgroup_count * ideal, 0))
+  CAST(CAST(10000 - (CAST(compressed_row_avg AS HUGEINT) * 20000 + ideal) // (2 * NULLIF(ideal, 0))
             AS DECIMAL(38,0)) / 100 AS DECIMAL(20,2)) AS fragmentation_density,
   CAST(CAST((CAST(deleted_row_count AS HUGEINT) * 20000 + per_dist) // (2 * NULLIF(per_dist, 0))
             AS DECIMAL(38,0)) / 100 AS DECIMAL(20,2)) AS fragmentation_deletes,
