@@ -2,8 +2,10 @@
 
 Used by the similarity joins: they give every item a few keys so that similar items
 share one, and a function that compares items. Small groups that hold the same items
-under several keys are compared once; large ones are cut into blocks, and every pair of
-blocks is a task's work. A task returns a count and one link per item, never its pairs.
+under several keys are compared once. Large groups that hold much the same items are
+merged, as near copies of one text share all of their keys; then they are cut into blocks,
+and every pair of blocks is a task's work. A task returns a count and one link per item,
+never its pairs.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Items of a block. A task compares two blocks at most, and about BUNDLE items in all.
-BLOCK = 256
+BLOCK = 1_024
 BUNDLE = 1_000
 
 
@@ -31,6 +33,19 @@ def shared_keys(keys: DataFrame) -> DataFrame:
     return dealt.join(shared, "key").select("key", "row").distinct()
 
 
+def merge_large(shared: DataFrame) -> DataFrame:
+    """``shared`` with one key for large groups that hold much the same rows.
+
+    Groups are merged if the same row has the lowest hash in both, which is the likelier the
+    more rows they have in common. All pairs that shared a key still do.
+    """
+    sizes = shared.groupBy("key").agg(F.count(F.lit(1)).alias("size"),
+                                      F.min(F.struct(F.xxhash64("row").alias("hash"), "row")).alias("least"))
+    large = sizes.filter(F.col("size") > BLOCK).select("key", F.xxhash64(F.lit("merged"), "least.row").alias("merged"))
+    return (shared.join(large, "key", "left")
+            .select(F.coalesce("merged", "key").alias("key"), "row").distinct())
+
+
 def groups_to_compare(shared: DataFrame) -> DataFrame:
     """Rows (key, cell, block, row) that bring together all pairs of rows with a common key.
 
@@ -100,7 +115,7 @@ def find_links(keys: DataFrame, items: DataFrame,
     ``similar`` takes payloads and a matrix of the pairs in question, and returns a matrix
     of those that are similar.
     """
-    shared = shared_keys(keys).checkpoint()
+    shared = merge_large(shared_keys(keys).checkpoint()).checkpoint()
     together = groups_to_compare(shared).checkpoint()
     bundles = together.count() // BUNDLE + 1
     compared = shared.groupBy("row").agg(F.collect_list("key").alias("keys"))
