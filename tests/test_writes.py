@@ -208,3 +208,24 @@ def test_failed_loads_keep_the_old_rows(spark):
 def test_many_partitions_can_be_filtered(spark):
     chosen = [{"id": i} for i in range(3000)]
     assert spark.range(5000).filter(writes.partition_filter(["id"], chosen)).count() == 3000
+
+
+def test_loads_that_stop_while_writing_or_swapping(spark, monkeypatch):
+    from tablewarden.sources import swap
+
+    path = workspace(spark, "stopped")
+    writes.load_table(spark.range(9), path, 2)
+    ids = lambda: sorted(r.id for r in spark.read.parquet(path).collect())
+    with monkeypatch.context() as broken:  # the new rows are written, but nothing has moved yet
+        broken.setattr(writes, "swap_table", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            writes.reload_table(spark.range(20, 25), path)
+    assert ids() == list(range(9))
+    with monkeypatch.context() as broken:  # the moves are decided, but not made
+        broken.setattr(swap, "_make_moves", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            writes.reload_table(spark.range(20, 25), path)
+    assert ids() == list(range(9)) and swap.finish_swaps(spark, path) == 1
+    assert ids() == list(range(20, 25))
+    writes.load_table(spark.range(3).withColumn("part", F.lit("a")), path, 2, ["part"])
+    assert ids() == [0, 1, 2] and spark.read.parquet(path).columns == ["id", "part"]
