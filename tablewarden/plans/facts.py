@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewarden.operators import facts as fx
 from tablewarden.operators import profile as pf
+from tablewarden.operators.summaries import column_group_density as column_groups
 from tablewarden.sources.tables import read_table
 
 
@@ -60,3 +61,10 @@ def duplicate_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def partitions_touched_by_load(spark: SparkSession, folder: str) -> DataFrame:
     return fx.partitions_touched_by_load(_facts(spark, folder))
+
+
+def column_group_density(spark: SparkSession, folder: str) -> DataFrame:
+    """How many combinations the columns of the two widest statistics have, to estimate joins on them."""
+    return column_groups(_facts(spark, folder), [
+        ["date_key", "account_key", "organization_key"],
+        ["organization_key", "department_group_key", "scenario_key", "account_key"]])
