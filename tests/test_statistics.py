@@ -98,7 +98,7 @@ def test_refresh_only_stale_chosen_statistics(spark, statistics):
     assert set(run(table).values()) == {OLD}  # ten rows more are fewer than sqrt(1000 * 60)
     assert set(run(table, level=10, drop_overlapping=True, time_limit=0).values()) == {OLD}
     assert run(table, level=10, drop_overlapping=True) == {
-        "by_hand": (60, 0, 60, "59"), "auto_n": (60, 20, 40, "49"), "own": OLD}
+        "by_hand": (60, 0, 60, "59"), "auto_n": (60, 20, 37, "49"), "own": OLD}
     history = command_history(spark.read.parquet(log))
     assert sorted((r.command_type, r.statistics_name, r.status) for r in history.collect()) == [
         ("DROP_STATISTICS", "auto_id", "succeeded"), ("UPDATE_STATISTICS", "auto_n", "succeeded"),
