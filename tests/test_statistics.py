@@ -108,12 +108,12 @@ def test_refresh_only_stale_chosen_statistics(spark, statistics):
 
 
 def test_refresh_after_a_failed_command(spark, statistics, monkeypatch):
-    log, table, profile = f"{workspace(spark, 'log')}/c", facts(spark, 0, 900, "x"), refresh.pf.profile_columns
+    log, table, profile = f"{workspace(spark, 'log')}/c", facts(spark, 0, 2000, "x"), refresh.pf.profile_columns
     run = lambda: counts(refresh.refresh_statistics(spark, table, statistics, log, "dbo.t.id, dbo.t.n"))
     monkeypatch.setattr(refresh.pf, "profile_columns", lambda t, c: 1 / 0 if c == ["n"] else profile(t, c))
     got = run()
-    assert got["auto_n"] == OLD and got["by_hand"] == got["auto_id"] == (900, 0, 900, "899")
+    assert got["auto_n"] == OLD and got["by_hand"] == got["auto_id"] == (2000, 0, 2000, "1999")
     failed = command_history(spark.read.parquet(log)).filter("status = 'failed'").collect()
     assert [(r.statistics_name, r.error_message) for r in failed] == [("auto_n", "division by zero")]
     monkeypatch.setattr(refresh.pf, "profile_columns", profile)
-    assert run()["auto_n"] == (900, 300, 50, "49") and command_history(spark.read.parquet(log)).count() == 4
+    assert run()["auto_n"] == (2000, 667, 50, "49") and command_history(spark.read.parquet(log)).count() == 4
