@@ -27,7 +27,9 @@ from tablewarden.sources.tables import table_path
 
 TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe|select)\b.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-z][a-z0-9:-]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>|<[!?/][^>]*>""", re.I | re.S)
+    r"""|<(/?)([a-z][a-z0-9:-]*)((?>=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>|<[!?/][^>]*>""", re.I | re.S)
+#: A tag or comment that the page breaks off in.
+BROKEN_OFF = re.compile(r"<[a-z/!?][^>]*\Z", re.I)
 ATTRIBUTE = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -82,9 +84,13 @@ class Page:
 def parse(source: str | None) -> Page:
     """The tree of a page's block elements. Missing and stray end tags are tolerated.
 
-    What stands outside the page's body belongs to it; if there is none, one is implied.
+    What stands outside the page's body belongs to it; if there is none, one is implied. A
+    quote begins an attribute's value only right after its equals sign.
     """
     source, page = (source or "").removeprefix("\ufeff"), Page()
+    end = source.rfind(">") + 1  # there are no tags beyond, and looking for their ends would take long
+    broken = BROKEN_OFF.search(source, end)
+    source = source[:broken.start()] if broken else source
     elements, stack, block, at, linked, body = page.elements, [0], 0, 0, 0, 0
 
     def enter_body() -> None:
@@ -96,7 +102,7 @@ def parse(source: str | None) -> Page:
                 elements[0].children += 1
             stack.append(body)
 
-    for m in [*TAG.finditer(source), None]:
+    for m in [*TAG.finditer(source, 0, end), None]:
         text = html.unescape(source[at:m.start() if m else len(source)])
         if text and not text.isspace():
             enter_body()

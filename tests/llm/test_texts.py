@@ -6,6 +6,7 @@ import json
 import os
 import random
 import re
+import time
 from itertools import combinations
 
 import numpy as np
@@ -194,3 +195,21 @@ def test_page_texts(spark):
     assert all(got[i].text == " ".join(loose) for i, _, _ in bare)
     plain = {r.page_id: r.text for r in page_text.extract_text(pages, pages.limit(0)).collect()}
     assert plain[103] == "a b c <d"
+
+
+@pytest.mark.parametrize("source,blocks", [
+    ("<p title=it's>Hello world</p><p>Don't go</p><p>Third</p>", ["Hello world", "Don't go", "Third"]),
+    ('<p class="a"">one</p><p title = \'x > y\'>two</p>', ["one", "two"]),
+    ("<p>3 < 4</p>5 > 2 <!-- never closed", ["3 < 4", "5 > 2 "]),
+    ('<p>one</p>two<a href="cut', ["one", "two"]),
+])
+def test_untidy_tags(source, blocks):
+    assert [text for _, _, text in page_text.parse(source).pieces] == blocks
+
+
+@pytest.mark.parametrize("piece", ["<a ", '<p title="', "<a b='", "<!-- ", "<script "])
+def test_unclosed_tags_take_no_longer_than_others(piece):
+    start = time.monotonic()
+    for end in ("", ">"):
+        page_text.parse(piece * (1_000_000 // len(piece)) + end)
+    assert time.monotonic() - start < 10
