@@ -59,11 +59,11 @@ def exact_groups(docs: DataFrame) -> DataFrame:
     # Should two chunks ever share an id, the lists of digests are compared instead.
     recipe = "ids" if ambiguous_ids(recipes).isEmpty() else "digests"
     members = recipes.select("doc_id", "n_chars", "text_sha256", F.col(recipe).alias("recipe"))
-    groups = (members.groupBy("recipe", "text_sha256")
+    groups = (members.groupBy("recipe")
               .agg(F.min(F.struct(-F.col("n_chars"), "doc_id")).alias("best"),
                    F.count(F.lit(1)).alias("group_size"))
-              .select("recipe", "text_sha256", F.col("best.doc_id").alias("keep_id"), "group_size"))
-    return (members.join(groups, ["recipe", "text_sha256"])
+              .select("recipe", F.col("best.doc_id").alias("keep_id"), "group_size"))
+    return (members.join(groups, "recipe")
             .select("doc_id", "keep_id", "group_size",
                     F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
 
