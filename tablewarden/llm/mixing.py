@@ -74,17 +74,17 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, temper: float = 0.5,
     rates = broadcast_if_small(source_rates(docs, weights, temper, epochs), BROADCAST_SOURCES)
     rates = rates.select(F.col("source").alias("_source"), "parts", "cdf").select(
         "_source", F.struct("parts", "cdf").alias("_rate"))
-    key = F.xxhash64(F.lit(seed), "doc_id", "text")
+    key = F.xxhash64(F.lit(seed), "_doc.doc_id", "_doc.text")
     copies = F.aggregate(
         F.sequence(F.lit(1), F.col("_rate.parts")), F.lit(0),
         lambda n, part: n + F.size(F.filter("_rate.cdf", lambda c: c <= uniform(F.col("_key"), part))))
-    return (docs.withColumn("_key", key)
-            .join(rates, F.col("source").eqNullSafe(F.col("_source")))
+    kept = [F.col(f"_doc.`{c}`") for c in docs.columns if c.lower() != "copy_no"]
+    return (docs.select(F.struct("*").alias("_doc"))  # so that its columns can have any name
+            .withColumn("_key", key).join(rates, F.col("_doc.source").eqNullSafe(F.col("_source")))
             .withColumn("_copies", copies).filter("_copies > 0")
-            .withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .withColumn("_place", F.xxhash64("_key", "copy_no"))
-            .drop("_source", "_rate", "_key", "_copies")
-            .repartition("_place").sortWithinPartitions("_place").drop("_place"))
+            .select("_doc", "_key", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+            .withColumn("_place", F.xxhash64("_key", "_copy"))
+            .repartition("_place").sortWithinPartitions("_place").select(*kept, F.col("_copy").alias("copy_no")))
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:

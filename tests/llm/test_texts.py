@@ -65,6 +65,10 @@ def test_mix_meets_weights(make_docs, spark):
     assert mixed.select("doc_id", "copy_no").distinct().count() == mixed.count()
     assert set(mixed.columns) == {*docs.columns, "copy_no"}
     assert mixing.mix(make_docs([])).count() == 0
+    clashing = ["_source", "_key", "_rate", "_copies", "_place", "_doc", "copy_no"]
+    named = docs.withColumns({c: F.lit(c) for c in clashing})
+    assert sorted(mixing.mix(named).columns) == sorted(named.columns)
+    assert {tuple(r) for r in mixing.mix(named).select(clashing[:-1]).distinct().collect()} == {tuple(clashing[:-1])}
 
 
 def test_token_counts_match_greedy_search(make_docs):
