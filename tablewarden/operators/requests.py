@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tablewarden.functions.clock import days_before, instant
 from tablewarden.functions.exprs import ci_equal, fingerprint, hms, utc_hour
 from tablewarden.functions.ranking import lower_medians, row_numbers
 
@@ -244,6 +245,23 @@ def slow_request_outliers(requests: DataFrame, min_runs: int = 20,
                     ratio.cast("double").alias("ratio")))
 
 
+def workload_changes(requests: DataFrame, as_of=None, days: int = 7) -> DataFrame:
+    """Per query fingerprint: completed requests and their mean time in the last ``days`` days
+    before ``as_of`` and in as many days before those, and what changed."""
+    middle, time = days_before(as_of, days), F.col("total_elapsed_time")
+    after = F.col("submit_time") >= middle
+    recent = requests.filter(ci_equal(F.col("status"), "completed") & F.col("command").isNotNull()
+                             & (F.col("submit_time") >= days_before(as_of, 2 * days))
+                             & (F.col("submit_time") < instant(as_of)))
+    before_ms, after_ms = F.col("avg_ms_before"), F.col("avg_ms_after")
+    return (recent.groupBy(fingerprint(F.col("command")).alias("fingerprint"))
+            .agg(F.count_if(~after).alias("requests_before"), F.count_if(after).alias("requests_after"),
+                 F.avg(F.when(~after, time)).alias("avg_ms_before"), F.avg(F.when(after, time)).alias("avg_ms_after"),
+                 F.coalesce(F.sum(F.when(after, time).otherwise(-time)), F.lit(0)).cast("long").alias("added_ms"))
+            .select("fingerprint", "requests_before", "requests_after", "avg_ms_before", "avg_ms_after",
+                    F.when(before_ms != 0, 100 * (after_ms - before_ms) / before_ms).alias("change_pct"), "added_ms"))
+
+
 _ITEMS_SQL = """
   SELECT request_id, {label} AS label, COUNT(*) AS n, CAST(SUM(total_elapsed_time) AS BIGINT) AS t
   FROM request_steps WHERE location_type = 'Compute' {extra}
@@ -337,6 +355,21 @@ SELECT {FINGERPRINT_SQL_EXPR} AS fingerprint, COUNT(*) AS requests,
 FROM exec_requests WHERE command IS NOT NULL GROUP BY 1
 """
 
+WORKLOAD_CHANGES_SQL = f"""
+WITH r AS (SELECT {FINGERPRINT_SQL_EXPR} AS fingerprint, total_elapsed_time AS ms,
+             submit_time >= TIMESTAMP '2024-03-25 00:00:00' AS after
+           FROM exec_requests WHERE lower(status) = 'completed' AND command IS NOT NULL
+             AND submit_time >= TIMESTAMP '2024-03-18 00:00:00' AND submit_time < TIMESTAMP '2024-04-01 00:00:00'),
+g AS (SELECT fingerprint, COUNT(*) FILTER (WHERE NOT after) AS requests_before,
+        COUNT(*) FILTER (WHERE after) AS requests_after, AVG(ms) FILTER (WHERE NOT after) AS avg_ms_before,
+        AVG(ms) FILTER (WHERE after) AS avg_ms_after,
+        CAST(COALESCE(SUM(CASE WHEN after THEN ms ELSE -ms END), 0) AS BIGINT) AS added_ms
+      FROM r GROUP BY fingerprint)
+SELECT fingerprint, requests_before, requests_after, avg_ms_before, avg_ms_after,
+       CASE WHEN avg_ms_before <> 0 THEN 100 * (avg_ms_after - avg_ms_before) / avg_ms_before END AS change_pct, added_ms
+FROM g
+"""
+
 SLOW_REQUEST_OUTLIERS_SQL = f"""
 WITH d AS (SELECT request_id, total_elapsed_time, {FINGERPRINT_SQL_EXPR} AS fingerprint
            FROM exec_requests WHERE lower(status) = 'completed' AND command IS NOT NULL),

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewarden.session import workspace
-from tablewarden.streaming import monitors
+from tablewarden.streaming import monitors, queries
 from tablewarden.streaming.ingest import ingest_facts_to_end
 from tablewarden.streaming.sinks import run_to_end
 
@@ -42,3 +42,9 @@ def streaming_command_status(spark: SparkSession, folder: str) -> DataFrame:
     out, ck = _dirs(spark, "command_status")
     run_to_end(monitors.command_status_stream(spark, folder, out, ck))
     return monitors.command_status(spark, out)
+
+
+def streaming_running_queries(spark: SparkSession, folder: str) -> DataFrame:
+    out, ck = _dirs(spark, "running_queries")
+    run_to_end(queries.running_queries_stream(spark, folder, out, ck))
+    return queries.running_queries(spark, out)

@@ -163,6 +163,16 @@ def running_tasks_from_log(spark: SparkSession, folder: str) -> DataFrame:
     return event_log.running_tasks(_event_lines(spark, folder))
 
 
+def query_report_from_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome, duration, task time, shuffles and spills of every query in ``event_log``."""
+    return event_log.query_report(_event_lines(spark, folder))
+
+
+def workload_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Queries that got slower, faster, new or rare in the last week."""
+    return req.workload_changes(read_table(spark, folder, "exec_requests"), AS_OF)
+
+
 def stage_skew_report(spark: SparkSession, folder: str) -> DataFrame:
     """Slowest and usual task, shuffled bytes and spills of every stage in ``event_log``."""
     return event_log.stage_skew(_event_lines(spark, folder))

@@ -76,6 +76,8 @@ COMMAND_LOG = _s(("run_id", S), ("seq", I), ("database_name", S),
                  ("command_type", S), ("start_time", TS), ("end_time", TS),
                  ("error_number", I), ("error_message", S))
 
+EVENT_LOG = _s(("log_dir", S), ("file_name", S), ("line_no", L), ("line", S))
+
 TABLES = {
     "finance_facts": FINANCE_FACTS,
     "table_catalog": TABLE_CATALOG,
@@ -89,4 +91,5 @@ TABLES = {
     "query_plans": QUERY_PLANS,
     "plan_runtime": PLAN_RUNTIME,
     "command_log": COMMAND_LOG,
+    "event_log": EVENT_LOG,
 }

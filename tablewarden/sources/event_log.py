@@ -42,6 +42,14 @@ TASK_END_SCHEMA = (
     "`Shuffle Read Metrics`: STRUCT<`Remote Bytes Read`: BIGINT, `Local Bytes Read`: BIGINT>, "
     "`Shuffle Write Metrics`: STRUCT<`Shuffle Bytes Written`: BIGINT>>")
 
+REPORT_SCHEMA = (
+    f"{TORN} STRING, `Event` STRING, executionId BIGINT, description STRING, time BIGINT, errorMessage STRING, "
+    "`Stage ID` BIGINT, `Stage Attempt ID` BIGINT, `Properties` MAP<STRING, STRING>, "
+    "`Stage Info` STRUCT<`Stage ID`: BIGINT, `Stage Attempt ID`: BIGINT>, "
+    "`Task Info` STRUCT<`Launch Time`: BIGINT, `Finish Time`: BIGINT, `Failed`: BOOLEAN>, "
+    "`Task Metrics` STRUCT<`Disk Bytes Spilled`: BIGINT, `Input Metrics`: STRUCT<`Bytes Read`: BIGINT>, "
+    "`Shuffle Write Metrics`: STRUCT<`Shuffle Bytes Written`: BIGINT>>")
+
 EVENT_SCHEMA = (
     f"{TORN} STRING, "
     "`Event` STRING, `App Name` STRING, `Timestamp` BIGINT, `User` STRING, "
@@ -194,7 +202,7 @@ def running_tasks(lines: DataFrame) -> DataFrame:
     with the query they work for. ``lines`` are event lines (app_id, value); a
     stage is matched by attempt, as each attempt starts tasks of its own."""
     ev = (lines.select("app_id", F.from_json("value", TASK_SCHEMA, WHOLE_LINES).alias("e"))
-          .select("app_id", "e.*").filter(F.col(TORN).isNull()))
+          .select("app_id", "e.*").filter(F.col(TORN).isNull()).checkpoint())
     kind = F.col("Event")
     ended = ev.filter(kind == "SparkListenerApplicationEnd").select("app_id")
     done = ev.filter(kind == "SparkListenerTaskEnd").select("app_id", F.col("Task Info.Task ID").alias("task_id"))
@@ -244,6 +252,85 @@ def stage_skew(lines: DataFrame) -> DataFrame:
                     "shuffle_read_bytes", "shuffle_write_bytes", "spilled_bytes"))
 
 
+def query_report(lines: DataFrame) -> DataFrame:
+    """Every query of the event lines (app_id, value) with its outcome, duration and what its tasks did.
+
+    A query without an end was interrupted if its application has ended, else it still
+    runs. ``shuffle_task_ms`` is the time of tasks in stage attempts that wrote shuffle
+    data. Metrics that a task lacks count as 0.
+    """
+    ev = (lines.select(F.col("app_id").alias("log_dir"), F.from_json("value", REPORT_SCHEMA, WHOLE_LINES).alias("e"))
+          .select("log_dir", "e.*").filter(F.col(TORN).isNull())
+          .filter(F.col("Event").isin(SQL_START, SQL_END, "SparkListenerApplicationEnd", "SparkListenerStageSubmitted",
+                                      "SparkListenerTaskEnd"))
+          .checkpoint())
+    kind = F.col("Event")
+    apps = ev.filter(kind == "SparkListenerApplicationEnd").select("log_dir", F.lit(True).alias("app_ended")).distinct()
+    ends = (ev.filter(kind == SQL_END).groupBy("log_dir", F.col("executionId").alias("execution_id"))
+            .agg(F.max("time").alias("end"), F.max(F.coalesce("errorMessage", F.lit("")) != "").alias("broken")))
+    sums = {"task_ms": F.col("Task Info.Finish Time") - F.col("Task Info.Launch Time"),
+            "input_bytes": F.col("Task Metrics.Input Metrics.Bytes Read"),
+            "shuffle_write_bytes": F.col("Task Metrics.Shuffle Write Metrics.Shuffle Bytes Written"),
+            "spilled_bytes": F.col("Task Metrics.Disk Bytes Spilled")}
+    tasks = (ev.filter(kind == "SparkListenerTaskEnd")
+             .groupBy("log_dir", F.col("Stage ID").alias("stage_id"), F.col("Stage Attempt ID").alias("stage_attempt"))
+             .agg(F.count(F.lit(1)).alias("tasks"), F.count_if("Task Info.Failed").alias("failed_tasks"),
+                  *[F.sum(value).alias(name) for name, value in sums.items()])
+             .withColumn("shuffle_task_ms", F.when(F.col("shuffle_write_bytes") > 0, F.col("task_ms"))))
+    counts = ["tasks", "failed_tasks", "task_ms", "shuffle_task_ms", "input_bytes", "shuffle_write_bytes",
+              "spilled_bytes"]
+    work = (ev.filter(kind == "SparkListenerStageSubmitted")
+            .select("log_dir", F.col("Stage Info.Stage ID").alias("stage_id"),
+                    F.col("Stage Info.Stage Attempt ID").alias("stage_attempt"),
+                    F.col("Properties")["spark.sql.execution.id"].cast("long").alias("execution_id")).distinct()
+            .join(tasks, STAGE_KEY).groupBy("log_dir", "execution_id").agg(*[F.sum(c).alias(c) for c in counts]))
+    status = (F.when(F.col("broken"), "failed").when(F.col("end").isNotNull(), "succeeded")
+              .when(F.col("app_ended"), "interrupted").otherwise("running"))
+    return (ev.filter(kind == SQL_START)
+            .select("log_dir", F.col("executionId").alias("execution_id"), F.col("description").alias("command"), "time")
+            .join(ends, ["log_dir", "execution_id"], "left").join(apps, "log_dir", "left")
+            .join(work, ["log_dir", "execution_id"], "left")
+            .select("log_dir", "execution_id", "command", status.alias("status"), _ms(F.col("time")).alias("start_time"),
+                    _ms(F.col("end")).alias("end_time"), (F.col("end") - F.col("time")).alias("duration_ms"),
+                    *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts]))
+
+
+QUERY_REPORT_SQL = """
+WITH e AS (SELECT log_dir, CASE WHEN json_valid(line) THEN line END AS j FROM event_log),
+n AS (SELECT log_dir, j, split_part(j->>'$.Event', '.', -1) AS event FROM e),
+t AS (SELECT log_dir, CAST(j->>'$."Stage ID"' AS BIGINT) AS stage_id,
+        CAST(j->>'$."Stage Attempt ID"' AS BIGINT) AS attempt, COUNT(*) AS tasks,
+        COUNT(*) FILTER (WHERE CAST(j->>'$."Task Info"."Failed"' AS BOOLEAN)) AS failed_tasks,
+        SUM(CAST(j->>'$."Task Info"."Finish Time"' AS BIGINT) - CAST(j->>'$."Task Info"."Launch Time"' AS BIGINT)) AS ms,
+        SUM(CAST(j->>'$."Task Metrics"."Input Metrics"."Bytes Read"' AS BIGINT)) AS input,
+        SUM(CAST(j->>'$."Task Metrics"."Shuffle Write Metrics"."Shuffle Bytes Written"' AS BIGINT)) AS written,
+        SUM(CAST(j->>'$."Task Metrics"."Disk Bytes Spilled"' AS BIGINT)) AS spilled
+      FROM n WHERE event = 'SparkListenerTaskEnd' GROUP BY ALL),
+s AS (SELECT log_dir, CAST(j->>'$."Stage Info"."Stage ID"' AS BIGINT) AS stage_id,
+        CAST(j->>'$."Stage Info"."Stage Attempt ID"' AS BIGINT) AS attempt,
+        CAST(j->>'$.Properties."spark.sql.execution.id"' AS BIGINT) AS execution_id
+      FROM n WHERE event = 'SparkListenerStageSubmitted'),
+w AS (SELECT log_dir, execution_id, SUM(tasks) AS tasks, SUM(failed_tasks) AS failed_tasks, SUM(ms) AS ms,
+        SUM(ms) FILTER (WHERE written > 0) AS shuffle_ms, SUM(input) AS input, SUM(written) AS written,
+        SUM(spilled) AS spilled
+      FROM s JOIN t USING (log_dir, stage_id, attempt) GROUP BY ALL),
+q AS (SELECT log_dir, event, CAST(j->>'$.executionId' AS BIGINT) AS execution_id, j->>'$.description' AS command,
+        CAST(j->>'$.time' AS BIGINT) AS time, COALESCE(j->>'$.errorMessage', '') AS message
+      FROM n WHERE event LIKE 'SparkListenerSQLExecution%')
+SELECT a.log_dir, a.execution_id, a.command,
+       CASE WHEN b.message <> '' THEN 'failed' WHEN b.time IS NOT NULL THEN 'succeeded'
+            WHEN a.log_dir IN (SELECT log_dir FROM n WHERE event = 'SparkListenerApplicationEnd') THEN 'interrupted'
+            ELSE 'running' END AS status,
+       make_timestamp(a.time * 1000) AS start_time, make_timestamp(b.time * 1000) AS end_time,
+       b.time - a.time AS duration_ms, CAST(COALESCE(tasks, 0) AS BIGINT) AS tasks,
+       CAST(COALESCE(failed_tasks, 0) AS BIGINT) AS failed_tasks, CAST(COALESCE(ms, 0) AS BIGINT) AS task_ms,
+       CAST(COALESCE(shuffle_ms, 0) AS BIGINT) AS shuffle_task_ms, CAST(COALESCE(input, 0) AS BIGINT) AS input_bytes,
+       CAST(COALESCE(written, 0) AS BIGINT) AS shuffle_write_bytes, CAST(COALESCE(spilled, 0) AS BIGINT) AS spilled_bytes
+FROM (SELECT * FROM q WHERE event = 'SparkListenerSQLExecutionStart') a
+LEFT JOIN (SELECT * FROM q WHERE event = 'SparkListenerSQLExecutionEnd') b USING (log_dir, execution_id)
+LEFT JOIN w USING (log_dir, execution_id)
+"""
+
 STAGE_SKEW_SQL = """
 WITH e AS (SELECT log_dir, CASE WHEN json_valid(line) THEN line END AS j FROM event_log),
 t AS (SELECT log_dir, CAST(j->>'$."Stage ID"' AS BIGINT) AS stage_id,

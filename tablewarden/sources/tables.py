@@ -20,10 +20,9 @@ def read_stream(spark: SparkSession, folder: str, name: str,
                 max_files_per_trigger: int | None = None,
                 pattern: str | None = None) -> DataFrame:
     """A file stream of the table's Parquet files arriving in ``folder``,
-    read with the table's declared schema. ``pattern`` picks the files
-    (default ``<name>*.parquet``)."""
-    reader = (spark.readStream.schema(TABLES[name])
-              .option("pathGlobFilter", pattern or f"{name}*.parquet"))
+    read with the table's declared schema. ``pattern`` picks the files, or
+    folders of part files (default ``<name>*.parquet``)."""
+    reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern or name + '*.parquet'}")

@@ -9,14 +9,7 @@ from tablewarden.functions.exprs import ci_equal
 from tablewarden.operators import commands as cmd
 from tablewarden.operators import layout as lay
 from tablewarden.sources.tables import read_stream
-from tablewarden.streaming.sinks import batch_folder_sink, latest_by_key
-
-
-def _start(df: DataFrame, mode: str, sink, checkpoint: str, available_now: bool):
-    w = df.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
-    if available_now:
-        w = w.trigger(availableNow=True)
-    return w.start()
+from tablewarden.streaming.sinks import batch_folder_sink, latest_by_key, start_sink
 
 
 def row_group_health_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -30,7 +23,7 @@ def row_group_health_stream(spark: SparkSession, source: str, out: str, checkpoi
               .filter(F.col("state").isin(list(lay.LIVE_STATES)))
               .dropDuplicates(["file", "group_index"]))
     agg = lay.health_aggregates(groups)
-    return _start(agg, "update", batch_folder_sink(out, lay.health_measures), checkpoint,
+    return start_sink(agg, "update", batch_folder_sink(out, lay.health_measures), checkpoint,
                   available_now)
 
 
@@ -55,7 +48,7 @@ def request_monitor_stream(spark: SparkSession, source: str, out: str, checkpoin
     Each batch is counted on its own and the batches are summed when read, so
     requests count however late they arrive, and no state is kept."""
     reqs = read_stream(spark, source, "exec_requests", max_files_per_trigger, pattern)
-    return _start(reqs, "append", batch_folder_sink(out, lambda batch: _count_windows(batch, window)),
+    return start_sink(reqs, "append", batch_folder_sink(out, lambda batch: _count_windows(batch, window)),
                   checkpoint, available_now)
 
 
@@ -73,7 +66,7 @@ def command_status_stream(spark: SparkSession, source: str, out: str, checkpoint
     appended batches again gives the same result as folding the whole log,
     whatever the order events arrived in. No streaming state is kept."""
     log = read_stream(spark, source, "command_log", max_files_per_trigger, pattern)
-    return _start(log, "append", batch_folder_sink(out, cmd.fold_events), checkpoint,
+    return start_sink(log, "append", batch_folder_sink(out, cmd.fold_events), checkpoint,
                   available_now)
 
 

@@ -22,6 +22,14 @@ def latest_by_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"s.{c}").alias(c) for c in rest])
 
 
+def start_sink(df: DataFrame, mode: str, sink, checkpoint: str, available_now: bool):
+    """Start a stream that hands its batches to ``sink``; it ends with the files that are there if ``available_now``."""
+    w = df.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
+    if available_now:
+        w = w.trigger(availableNow=True)
+    return w.start()
+
+
 def run_to_end(query) -> None:
     """Wait for an ``availableNow`` query and surface its failure."""
     query.awaitTermination()

@@ -13,8 +13,10 @@ from tablewarden.operators import selection as sel
 from tablewarden.operators import usage
 from tablewarden.plans import layout as lay_jobs
 from tablewarden.plans import stats as st_jobs
+from tablewarden.plans import streams
 from tablewarden.plans import workload as wl
 from tablewarden.sources import event_log
+from tablewarden.streaming import queries
 
 CASES = [
     (lay_jobs.select_tables, sel.SELECT_TABLES_SQL),
@@ -53,6 +55,9 @@ CASES = [
     (wl.maintenance_effect, usage.MAINTENANCE_EFFECT_SQL),
     (wl.peak_concurrency, usage.PEAK_CONCURRENCY_SQL),
     (wl.stage_skew_report, event_log.STAGE_SKEW_SQL),
+    (wl.query_report_from_log, event_log.QUERY_REPORT_SQL),
+    (wl.workload_changes, req.WORKLOAD_CHANGES_SQL),
+    (streams.streaming_running_queries, queries.RUNNING_QUERIES_SQL),
 ]
 
 

@@ -13,7 +13,7 @@ from tablewarden.operators import layout as lay
 from tablewarden.plans import streams
 from tablewarden.schemas import FACT_COLUMNS
 from tablewarden.sources.tables import read_table
-from tablewarden.streaming import monitors
+from tablewarden.streaming import monitors, queries
 from tablewarden.streaming.ingest import ingest_facts_to_end
 from tablewarden.streaming.sinks import run_to_end
 
@@ -103,3 +103,23 @@ def test_request_monitor_counts_late_requests(spark, small_folder):
             os.link(a, b)
         run_to_end(monitors.request_monitor_stream(spark, src, f"{work}/o", f"{work}/ck", max_files_per_trigger=1))
     assert monitors.window_counts(spark, f"{work}/o").agg(F.sum("requests")).first()[0] == reqs.count()
+
+
+def test_running_queries_resume_and_stay_ended(spark, folder):
+    """Lines arrive in reverse, in folders of part files, with a restart after each; at the end some come again."""
+    lines = spark.read.parquet(os.path.join(folder, "event_log.parquet"))
+    src = tempfile.mkdtemp(prefix="tw-src-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="tw-out-", dir="/tmp")
+    part = F.pmod(F.xxhash64("log_dir", "file_name", "line_no"), F.lit(3))
+    for k in range(3):
+        lines.filter(part == k).orderBy(F.col("line_no").desc()).write.parquet(f"{src}/event_log-{k}.parquet")
+        run_to_end(queries.running_queries_stream(spark, src, f"{work}/o", f"{work}/ck", max_files_per_trigger=2))
+    want = _rows(streams.streaming_running_queries(spark, folder), RUNNING)
+    assert _rows(queries.running_queries(spark, f"{work}/o"), RUNNING) == want and want
+    lines.filter(part == 1).write.parquet(f"{src}/event_log-again.parquet")
+    run_to_end(queries.running_queries_stream(spark, src, f"{work}/o", f"{work}/ck"))
+    assert _rows(queries.running_queries(spark, f"{work}/o"), RUNNING) == want
+
+
+RUNNING = ["log_dir", "execution_id", "command", "start_time", "tasks_planned", "tasks_done", "tasks_failed",
+           "tasks_running"]
