@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewarden.llm.documents import named_rows, without
 from tablewarden.sources.tables import table_path
 
 #: Positions of the words that count. One of them fits into any 8 words without one, and any 10 without two.
@@ -86,9 +87,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that hold a passage of the benchmark."""
-    leaks = benchmark_leaks(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without those that hold a passage of the benchmark, each row judged by its own text."""
+    rows = named_rows(docs)
+    return without(rows, benchmark_leaks(rows, benchmark).select("doc_id").distinct())
 
 
 def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewarden.llm.documents import named_rows, without
 from tablewarden.sources.tables import table_path
 
 #: Characters that don't count when texts are compared.
@@ -71,10 +72,10 @@ def exact_groups(docs: DataFrame) -> DataFrame:
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text another row already has.
 
-    Rows without a doc_id stay, as nothing tells them apart.
+    One row of each text stays, also where rows share a doc_id or have none.
     """
-    dropped = exact_groups(docs).filter(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    rows = named_rows(docs)
+    return without(rows, exact_groups(rows).filter(~F.col("kept")).select("doc_id"))
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

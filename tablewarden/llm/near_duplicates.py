@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.llm.buckets import common, find_links, join_classes
+from tablewarden.llm.documents import named_rows, without
 from tablewarden.sources.tables import table_path
 
 WORDS = re.compile(r"\w+")
@@ -126,10 +127,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY,
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with one document of each class, that with the smallest doc_id.
 
-    Rows without a doc_id stay, as nothing tells them apart.
+    Exactly one row stays, also where rows share a doc_id or have none.
     """
-    dropped = near_duplicate_classes(docs, similarity).filter("doc_id <> class_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    rows = named_rows(docs)
+    return without(rows, near_duplicate_classes(rows, similarity).filter("doc_id <> class_id").select("doc_id"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,11 +26,11 @@ def test_exact_groups(make_docs):
     assert shas[1] == hashlib.sha256(b"abc").hexdigest() and shas[4] == hashlib.sha256(b"").hexdigest()
 
 
-def test_exact_stage_keeps_columns_and_nameless_rows(make_docs):
-    docs = make_docs([(1, "a"), (2, "a "), (None, "a")])
+def test_exact_stage_keeps_columns_and_one_row_of_each_text(make_docs):
+    docs = make_docs([(1, "a"), (2, "a "), (None, "a"), (None, "b"), (None, "b"), (2, "c"), (2, "a ")])
     left = exact_dedup.drop_exact_copies(docs)
     assert left.columns == docs.columns
-    assert sorted(r.doc_id or 0 for r in left.collect()) == [0, 2]
+    assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == [(0, "b"), (2, "a "), (2, "c")]
     assert exact_dedup.exact_groups(make_docs([])).count() == 0
 
 
@@ -82,10 +82,10 @@ def test_large_groups_are_compared_in_blocks(make_docs, monkeypatch):
 
 def test_near_duplicate_stage(make_docs):
     text = prose(100)
-    docs = make_docs([(1, text), (2, text + " more"), (3, prose(50)), (None, text), (3, prose(40))])
+    docs = make_docs([(1, text), (2, text + " more"), (3, prose(50)), (None, text), (3, prose(40)), (3, text)])
     left = near_duplicates.drop_near_duplicates(docs)
     assert left.columns == docs.columns
-    assert sorted(r.doc_id or 0 for r in left.collect()) == [0, 1, 3, 3]
+    assert sorted(r.doc_id or 0 for r in left.collect()) == [1, 3, 3]
     assert near_duplicates.near_duplicate_classes(make_docs([])).count() == 0
 
 
