@@ -3,9 +3,10 @@
 Used by the similarity joins: they give every item a few keys so that similar items
 share one, and a function that compares items. Small groups that hold the same items
 under several keys are compared once. Large groups that hold much the same items are
-merged, as near copies of one text share all of their keys; then they are cut into blocks,
-and every pair of blocks is a task's work. A task returns a count and one link per item,
-never its pairs.
+merged, as near copies of one text share all of their keys. Items of a ball, which are
+known to be similar to each other, never meet; the others of a large group are cut into
+blocks, and every pair of blocks is a task's work. A task returns a count and one link per
+item, never its pairs.
 """
 
 from __future__ import annotations
@@ -46,23 +47,39 @@ def merge_large(shared: DataFrame) -> DataFrame:
             .select(F.coalesce("merged", "key").alias("key"), "row").distinct())
 
 
-def groups_to_compare(shared: DataFrame) -> DataFrame:
-    """Rows (key, cell, block, row) that bring together all pairs of rows with a common key.
+def shared_groups(keys: DataFrame) -> DataFrame:
+    """Rows (key, row) of the groups in which to look for similar items; ``keys`` has row and key."""
+    return merge_large(shared_keys(keys).checkpoint()).checkpoint()
 
-    A pair's smallest common key is among the keys that it meets under, in one cell.
+
+def groups_to_compare(members: DataFrame) -> DataFrame:
+    """Rows (key, cell, block, row) that bring together all pairs with a common key and no common ball.
+
+    ``members`` has key, row and ball (0: in none). A pair's smallest common key is among the
+    keys that it meets under, in one cell. Of a large group's most common ball, the items meet
+    only the items outside of it, so the work grows with those.
     """
-    sizes = shared.groupBy("key").agg(F.count(F.lit(1)).alias("size")).checkpoint()
-    shared = shared.join(sizes, "key")
-    small = (shared.filter(F.col("size") <= BLOCK)
+    balls = members.groupBy("key", "ball").agg(F.count(F.lit(1)).alias("n"))
+    sizes = (balls.groupBy("key")
+             .agg(F.sum("n").alias("size"), F.max(F.when(F.col("ball") != 0, F.struct("n", "ball"))).alias("main"))
+             .select("key", "size", F.coalesce("main.n", F.lit(0)).alias("inside"),
+                     F.coalesce("main.ball", F.lit(0)).alias("main"))
+             .filter("inside < size").checkpoint())
+    open_groups = members.join(sizes, "key")
+    small = (open_groups.filter(F.col("size") <= BLOCK)
              .groupBy("key").agg(F.sort_array(F.collect_list("row")).alias("rows"))
              .groupBy("rows").agg(F.min("key").alias("key"))
              .select("key", F.lit("").alias("cell"), F.lit(0).alias("block"),
                      F.explode("rows").alias("row")))
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int")
-    large = (shared.filter(F.col("size") > BLOCK).withColumn("blocks", blocks)
-             .withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    inside = (F.col("main") != 0) & (F.col("ball") == F.col("main"))
+    spread = F.xxhash64("row")
+    large = (open_groups.filter(F.col("size") > BLOCK)
+             .withColumn("outer", F.ceil((F.col("size") - F.col("inside")) / BLOCK).cast("int"))
+             .withColumn("inner", F.ceil(F.col("inside") / BLOCK).cast("int"))
+             .withColumn("own", F.when(inside, F.col("outer") + F.pmod(spread, F.greatest("inner", F.lit(1))))
+                         .otherwise(F.pmod(spread, F.col("outer"))).cast("int"))
+             .withColumn("other", F.explode(F.sequence(
+                 F.lit(0), F.col("outer") - 1 + F.when(inside, 0).otherwise(F.col("inner")))))
              .select("key", F.concat_ws("-", F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
                      F.col("own").alias("block"), "row"))
     return small.unionAll(large)
@@ -105,20 +122,25 @@ def local_roots(linked: np.ndarray) -> np.ndarray:
         root = lower
 
 
-def find_links(keys: DataFrame, items: DataFrame,
-               similar: Callable[[list, np.ndarray], np.ndarray]) -> DataFrame:
+def find_links(shared: DataFrame, items: DataFrame, similar: Callable[[list, np.ndarray], np.ndarray],
+               balls: DataFrame | None = None) -> DataFrame:
     """Links between similar items: row, links (how many items it is linked to, in part),
     other (a smaller row that it is linked to, over others perhaps, or itself) and
     least (the smallest row that it is linked to directly, in part).
 
-    ``keys`` has row and key; ``items`` has row and payload, and may repeat a row's.
-    ``similar`` takes payloads and a matrix of the pairs in question, and returns a matrix
-    of those that are similar.
+    ``shared`` comes from ``shared_groups``; ``items`` has row and payload, and may repeat a
+    row's. ``similar`` takes payloads and a matrix of the pairs in question, and returns a
+    matrix of those that are similar. ``balls`` (row, ball) names sets of items of which any
+    two are similar; their links aren't looked for (see ``ball_links``).
     """
-    shared = merge_large(shared_keys(keys).checkpoint()).checkpoint()
-    together = groups_to_compare(shared).checkpoint()
+    if balls is None:
+        members = shared.withColumn("ball", F.lit(0).cast("long"))
+    else:
+        members = (shared.join(balls, "row", "left")
+                   .select("key", "row", F.coalesce("ball", F.lit(0)).alias("ball")).checkpoint())
+    together = groups_to_compare(members).checkpoint()
     bundles = together.count() // BUNDLE + 1
-    compared = shared.groupBy("row").agg(F.collect_list("key").alias("keys"))
+    compared = members.groupBy("row").agg(F.collect_list("key").alias("keys"), F.max("ball").alias("ball"))
     work = (together.join(items.join(compared, "row").dropDuplicates(["row"]), "row")
             .withColumn("bundle", F.pmod(F.xxhash64("key", "cell"), F.lit(bundles))))
 
@@ -131,6 +153,8 @@ def find_links(keys: DataFrame, items: DataFrame,
             block = bundle["block"].to_numpy()[at]
             if block.min() != block.max():  # pairs within a block meet in its own cell
                 fresh &= block[:, None] != block[None, :]
+            ball = bundle["ball"].to_numpy()[at]
+            fresh &= (ball[:, None] != ball[None, :]) | (ball[:, None] == 0)
             np.fill_diagonal(fresh, False)
             if not fresh.any():
                 continue
@@ -145,6 +169,15 @@ def find_links(keys: DataFrame, items: DataFrame,
     return work.groupBy("bundle").applyInPandas(compare, "row long, links long, other long, least long")
 
 
+def ball_links(balls: DataFrame) -> DataFrame:
+    """The links within ``balls`` (row, ball): row, links and other, as in ``find_links``.
+
+    Every item is linked to all others of its ball, so its size says how many there are.
+    """
+    sizes = balls.groupBy("ball").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("other"))
+    return balls.join(sizes, "ball").filter("n > 1").select("row", (F.col("n") - 1).alias("links"), "other")
+
+
 def join_classes(links: DataFrame) -> DataFrame:
     """The smallest row of every linked row's class: row, root (for rows that aren't it).
 

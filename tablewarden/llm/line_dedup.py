@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.frames import broadcast_if_small
 from tablewarden.functions.ranking import running_total
-from tablewarden.llm.buckets import find_links
+from tablewarden.llm.buckets import find_links, shared_groups
 from tablewarden.llm.exact_dedup import WHITE_SPACE
 from tablewarden.sources.tables import table_path
 
@@ -156,7 +156,8 @@ def near_lines(lines: DataFrame, edits: int) -> DataFrame:
         return out
 
     def links(some: DataFrame) -> DataFrame:
-        return find_links(line_keys(some, edits), some.select("row", F.col("line").alias("payload")), similar)
+        shared = shared_groups(line_keys(some, edits))
+        return find_links(shared, some.select("row", F.col("line").alias("payload")), similar)
 
     linked = broadcast_if_small(links(lines).select("row").distinct(), BROADCAST_LINES)
     firsts = (lines.join(linked, "row").groupBy(F.col("row").alias("hash"))

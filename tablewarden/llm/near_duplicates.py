@@ -20,7 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.llm.buckets import common, find_links, join_classes
+from tablewarden.llm import buckets
+from tablewarden.llm.buckets import ball_links, common, find_links, join_classes, shared_groups
 from tablewarden.llm.documents import named_rows, without
 from tablewarden.sources.tables import table_path
 
@@ -30,6 +31,8 @@ SIMILARITY = 0.8
 RECALL = 0.98
 #: Steps of a path. More split common passages better, and ask for more repeats.
 STEPS = 4
+#: About how many sets of a large group say which n-grams are usual in it.
+VOTERS = 256
 
 
 def repeats(recall: float, steps: int = STEPS) -> int:
@@ -92,6 +95,33 @@ def ngram_sets(docs: DataFrame, similarity: float, times: int) -> DataFrame:
             .select(F.monotonically_increasing_id().alias("row"), "doc_id", "_set.*"))
 
 
+def balls_of_copies(shared: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Sets of large groups that are close to what is usual there: row and ball.
+
+    One minus the Jaccard similarity is a distance. A ball holds the sets of a group within
+    half the allowed distance of its centre, so any two of them are similar, and none has to
+    be compared with another. The centre is made of the n-grams that most of some sets of
+    the group have; which ones only decides how many sets the ball holds.
+    """
+    sizes = shared.groupBy("key").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") > buckets.BLOCK)
+    members = (shared.join(sizes, "key").groupBy("row").agg(F.max(F.struct("size", "key")).alias("most"))
+               .select("row", F.col("most.key").alias("ball"),
+                       F.ceil(F.col("most.size") / buckets.BLOCK).alias("parts"),
+                       F.ceil(F.col("most.size") / VOTERS).alias("of")).checkpoint())
+    voters = members.filter(F.pmod(F.xxhash64("row", F.lit("vote")), F.col("of")) == 0)
+    votes = (voters.join(sets, "row").select("ball", F.explode("grams").alias("gram"))
+             .groupBy("ball", "gram").agg(F.count(F.lit(1)).alias("votes")))
+    ballots = voters.groupBy("ball").agg(F.count(F.lit(1)).alias("all"), F.max("parts").alias("parts"))
+    centres = (votes.join(ballots, "ball").filter("2 * votes > all")
+               .groupBy("ball", "parts").agg(F.collect_list("gram").alias("centre"))
+               .select("ball", "centre", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")))
+    both = F.size(F.array_intersect("grams", "centre"))
+    return (members.withColumn("part", F.pmod(F.xxhash64("row"), F.col("parts"))).join(centres, ["ball", "part"])
+            .join(sets, "row")
+            .filter(both >= (1 + similarity) / 2 * (F.size("grams") + F.size("centre") - both))
+            .select("row", "ball"))
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY,
                            recall: float = RECALL) -> DataFrame:
     """One row per document: doc_id, class_id (the smallest doc_id of its class), copies
@@ -114,7 +144,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY,
     members = texts.select("row", "doc_id", "same").join(sets, "same").drop("same").checkpoint()
     firsts = members.filter("row = first").select("row")
     keys = texts.select("row", "keys").join(firsts, "row").select("row", F.explode("keys").alias("key"))
-    found = find_links(keys, texts.select("row", F.col("grams").alias("payload")), similar).checkpoint()
+    shared = shared_groups(keys)
+    balls = balls_of_copies(shared, texts.select("row", "grams"), similarity).checkpoint()
+    found = (find_links(shared, texts.select("row", F.col("grams").alias("payload")), similar, balls)
+             .select("row", "links", "other").unionAll(ball_links(balls)).checkpoint())
     links = found.groupBy("row").agg(F.sum("links").alias("links"))
     placed = (members.join(join_classes(found).withColumnRenamed("row", "first"), "first", "left")
               .withColumn("root", F.coalesce("root", "first"))

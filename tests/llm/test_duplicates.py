@@ -5,6 +5,8 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
+
 from tablewarden.llm import exact_dedup, line_dedup, near_duplicates
 
 random.seed(5)
@@ -80,6 +82,32 @@ def test_large_groups_are_compared_in_blocks(make_docs, monkeypatch):
     assert {(r.doc_id, r.class_id, r.links) for r in got} == expected_classes(rows)
 
 
+def test_large_group_of_copies_keeps_every_link(make_docs):
+    base = prose(200).split()
+    texts = []
+    for i in range(5000):  # copies with words replaced: most are close to the original, some are far from each other
+        words = list(base)
+        for k in random.sample(range(200), random.choice([1, 1, 1, 2, 2, 3, 5])):
+            words[k] = f"new{i}"
+        texts.append(" ".join(words))
+    sets = [shingles(t) for t in texts]
+    usual = {gram: k for k, gram in enumerate(shingles(" ".join(base)))}
+    has = np.zeros((len(texts), len(usual)), dtype=np.float32)  # other n-grams are in one text only
+    for i, grams in enumerate(sets):
+        has[i, [usual[g] for g in grams if g in usual]] = 1
+    size = np.array([len(s) for s in sets])
+    both = has @ has.T
+    linked = both >= 0.8 * (size[:, None] + size[None, :] - both) - 1e-4
+    np.fill_diagonal(linked, False)
+    want = linked.sum(axis=1)
+    got = near_duplicates.near_duplicate_classes(make_docs(list(enumerate(texts)))).collect()
+    links = np.array([r.links for r in sorted(got)])
+    first = int(np.argmax(want > 0))
+    assert [r.class_id for r in sorted(got)] == [first if n else i for i, n in enumerate(want)]
+    assert want.min() == 0 and want.max() > 4000
+    assert (links <= want).all() and links.sum() >= 0.98 * want.sum(), (links.sum(), want.sum(), (links == want).mean())
+
+
 def test_near_duplicate_stage(make_docs):
     text = prose(100)
     docs = make_docs([(1, text), (2, text + " more"), (3, prose(50)), (None, text), (3, prose(40)), (3, text)])
