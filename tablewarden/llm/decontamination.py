@@ -2,8 +2,8 @@
 
 Words are hashed through fixed masks that ignore some positions, so a passage with a
 replaced word still shares hashes with its original. Where a document and a benchmark
-item share one, they are laid over each other at that place and their words compared:
-a window in which most words agree is a leak. The masks leave no gap: however the replaced
+item share one, they are laid over each other at that place and the words around it
+compared: a window in which most words agree is a leak. The masks leave no gap: however the replaced
 words of a leak are placed, one mask fits between them.
 """
 
@@ -24,8 +24,9 @@ SHORT = 8
 #: A leak is a window of this many words (a whole item, if shorter) of which SHARE agree.
 WINDOW = 13
 SHARE = 0.8
-#: So many seeds are sent to every executor at once; more are searched in several scans.
-SEEDS_PER_SCAN = 1_000_000
+#: So many seeds, each with the few words around it, are sent to every executor at once: about
+#: 100 MB. More are searched in several scans.
+SEEDS_PER_SCAN = 300_000
 
 
 def word_ids(text: Column) -> Column:
@@ -57,29 +58,34 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     in the document, counted in words from 0; below 0 if its beginning is missing).
 
     Null texts count as empty. Items under eight words leak where a document has all their
-    words in a row, so a single common word is found in most documents. Repeated documents and items each count by their id. Extra columns are ignored.
+    words in a row, so a single common word is found in most documents. Repeated documents
+    and items each count by their id. Extra columns are ignored.
     """
     worded = benchmark.select("item_id", word_ids(F.col("text")).alias("item"))
     sizes = worded.select(F.size("item").alias("n")).filter((F.col("n") > 0) & (F.col("n") < SHORT)).distinct()
     masks = [*MASKS, *(tuple(range(row.n)) for row in sizes.collect())]
-    items = with_seeds(worded, "item", "item_at", masks, whole=True).checkpoint()
-    scans = max(1, -(-items.count() // SEEDS_PER_SCAN))
+    window = F.least(F.lit(WINDOW), F.size("item"))
+    # every window with the seed's first word lies between these places
+    first = F.greatest(F.lit(0), F.col("item_at") - window + 1)
+    last = F.least(F.col("item_at"), F.size("item") - window) + window
+    seeds = (with_seeds(worded, "item", "item_at", masks, whole=True)
+             .select("seed", "item_id", "item_at", window.alias("window"), first.alias("first"),
+                     F.slice("item", first + 1, last - first).alias("around")).checkpoint())
+    scans = max(1, -(-seeds.count() // SEEDS_PER_SCAN))
     places = with_seeds(docs.select("doc_id", word_ids(F.col("text")).alias("ids")), "ids", "at", masks)
     start = F.col("at") - F.col("item_at")
     # words before or after the document are null there, and so differ
-    same = F.transform("item", lambda word, i: F.coalesce(F.get("ids", start + i) == word, F.lit(False)))
+    same = F.transform("around", lambda word, i: F.coalesce(
+        F.get("ids", start + F.col("first") + i) == word, F.lit(False)).cast("int"))
     hits = []
     for k in range(scans):
-        some = items.filter(F.pmod("seed", F.lit(scans)) == k) if scans > 1 else items
+        some = seeds.filter(F.pmod("seed", F.lit(scans)) == k) if scans > 1 else seeds
         hits.append(places.join(F.broadcast(some), "seed")
-                    .select("doc_id", "item_id", start.alias("word_at"), same.alias("same")))
-    overlays = (reduce(DataFrame.unionAll, hits).groupBy("doc_id", "item_id", "word_at")
-                .agg(F.first("same").alias("same")))
-    window = F.least(F.lit(WINDOW), F.size("same"))
-    equal = F.transform(F.sequence(F.lit(1), F.size("same") - window + 1),
-                        lambda i: F.size(F.filter(F.slice("same", i, window), lambda x: x)))
-    return (overlays.select("doc_id", "item_id", "word_at", window.alias("window"),
-                            F.array_max(equal).alias("equal_words"))
+                    .select("doc_id", "item_id", "window", start.alias("word_at"), same.alias("same")))
+    equal = F.transform(F.sequence(F.lit(1), F.size("same") - F.col("window") + 1),
+                        lambda i: F.aggregate(F.slice("same", i, F.col("window")), F.lit(0), lambda n, x: n + x))
+    return (reduce(DataFrame.unionAll, hits)
+            .select("doc_id", "item_id", "word_at", "window", F.array_max(equal).alias("equal_words"))
             .filter(F.col("equal_words") >= F.ceil(F.col("window") * SHARE))
             .groupBy("doc_id", "item_id")
             .agg(F.max("equal_words").alias("equal_words"),
