@@ -32,7 +32,8 @@ def letter_codes(text: str) -> np.ndarray:
     return both[np.concatenate([[True], (both[1:] != 0) | (both[:-1] != 0)])]
 
 
-_letters = np.fromiter((chr(i).isalpha() for i in range(0x30000)), dtype=bool, count=0x30000)
+#: Whether each code point is a letter; there are none from U+40000 on.
+_letters = np.fromiter((chr(i).isalpha() for i in range(0x40000)), dtype=bool, count=0x40000)
 
 
 def is_letter(codes: np.ndarray) -> np.ndarray:

@@ -141,6 +141,11 @@ def test_encoded_keys_in_common_layouts():
         assert secret_spans.structure_spans(text) == want
 
 
+def test_letters_of_every_plane_count():
+    assert [language.letter_codes(c).any() for c in ("a", "\U00030000", "\U000323af", "1", "\U000e0001")] == [
+        True, True, True, False, False]
+
+
 def test_languages(make_docs):
     kinds = {"aa": ["baka", "kaba", "abak"], "bb": ["miti", "timi", "itim"]}
     labelled = make_docs([(i, prose(20, w), lang) for lang, w in kinds.items() for i in range(60)] + [(99, None, "aa")])
