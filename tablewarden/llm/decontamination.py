@@ -84,12 +84,14 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     .select("doc_id", "item_id", "window", start.alias("word_at"), same.alias("same")))
     equal = F.transform(F.sequence(F.lit(1), F.size("same") - F.col("window") + 1),
                         lambda i: F.aggregate(F.slice("same", i, F.col("window")), F.lit(0), lambda n, x: n + x))
+    # Not a filter: as part of the join it would copy a document's words for each of its places.
+    leak = F.col("equal_words") >= F.ceil(F.col("window") * SHARE)
     return (reduce(DataFrame.unionAll, hits)
             .select("doc_id", "item_id", "word_at", "window", F.array_max(equal).alias("equal_words"))
-            .filter(F.col("equal_words") >= F.ceil(F.col("window") * SHARE))
             .groupBy("doc_id", "item_id")
-            .agg(F.max("equal_words").alias("equal_words"),
-                 F.min_by("word_at", F.struct(-F.col("equal_words"), "word_at")).alias("word_at")))
+            .agg(F.max(F.when(leak, F.col("equal_words"))).alias("equal_words"),
+                 F.min_by("word_at", F.when(leak, F.struct(-F.col("equal_words"), "word_at"))).alias("word_at"))
+            .filter("equal_words is not null"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
