@@ -79,6 +79,21 @@ def chosen_paths(grams: np.ndarray, similarity: float, times: int) -> np.ndarray
     return np.unique(paths.view(np.int64))
 
 
+def dealt_once(rows: DataFrame, key: str) -> DataFrame:
+    """A checkpoint of ``rows``, dealt out and sorted by ``key``, so that joins on it don't move them again.
+
+    Adaptive plans forget how their rows are dealt out, so this one step does without.
+    """
+    conf = rows.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        parts = int(conf.get("spark.sql.shuffle.partitions"))
+        return rows.repartition(parts, key).sortWithinPartitions(key).checkpoint()
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def ngram_sets(docs: DataFrame, similarity: float, times: int) -> DataFrame:
     """Per document: row (a number of its own), doc_id, same (equal for equal sets), grams, keys."""
     def sets(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -91,8 +106,8 @@ def ngram_sets(docs: DataFrame, similarity: float, times: int) -> DataFrame:
             yield pd.DataFrame(out, columns=["same", "grams", "keys"])
 
     found = F.pandas_udf(sets, "same string, grams array<int>, keys array<long>")
-    return (docs.select("doc_id", found("text").alias("_set"))
-            .select(F.monotonically_increasing_id().alias("row"), "doc_id", "_set.*"))
+    return dealt_once(docs.select("doc_id", found("text").alias("_set"))
+                      .select(F.monotonically_increasing_id().alias("row"), "doc_id", "_set.*"), "row")
 
 
 def balls_of_copies(shared: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -139,7 +154,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY,
         both = common(np.repeat(np.arange(len(sets)), size.astype(int)), column, count, len(sets))
         return both >= similarity * (size[:, None] + size[None, :] - both) - 1e-4
 
-    texts = ngram_sets(docs, similarity, repeats(recall)).checkpoint()
+    texts = ngram_sets(docs, similarity, repeats(recall))
     sets = texts.groupBy("same").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("copies"))
     members = texts.select("row", "doc_id", "same").join(sets, "same").drop("same").checkpoint()
     firsts = members.filter("row = first").select("row")
