@@ -49,6 +49,20 @@ def test_unknown_command_types_take_the_usual_time(spark):
     assert {(r["estimated_s"], r["fits"]) for r in blank} == {(None, False)}
 
 
+def test_budget_covers_queues_of_many_partitions(spark):
+    queue = spark.range(1, 2001).selectExpr("int(id) AS seq", "id AS object_id", "string(null) AS partition",
+                                            "'rebuild' AS action", "10L AS row_count")
+    model = spark.createDataFrame([("ALTER_INDEX_REBUILD", 3, 0.0, 1.0)], MODEL)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "150")
+    try:
+        got = cmd.budget_schedule(queue, model, 15_000).orderBy("seq").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [r["cumulative_s"] for r in got] == pytest.approx([10 * i for i in range(1, 2001)])
+    assert sum(r["fits"] for r in got) == 1500
+
+
 def test_statistics_detail_and_refresh(spark):
     at = dt.datetime(2024, 1, 1)
     stats = spark.createDataFrame(
