@@ -72,11 +72,15 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
              .select("seed", "item_id", "item_at", window.alias("window"), first.alias("first"),
                      F.slice("item", first + 1, last - first).alias("around")).checkpoint())
     scans = max(1, -(-seeds.count() // SEEDS_PER_SCAN))
-    places = with_seeds(docs.select("doc_id", word_ids(F.col("text")).alias("ids")), "ids", "at", masks)
+    # Only the words that a window around the place can reach go through the join, not the whole document.
+    reach = F.greatest(F.col("at") - WINDOW + 1, F.lit(0))
+    places = (with_seeds(docs.select("doc_id", word_ids(F.col("text")).alias("ids")), "ids", "at", masks)
+              .select("doc_id", "at", "seed", reach.alias("near_at"),
+                      F.slice("ids", reach + 1, F.lit(2 * WINDOW - 1)).alias("near")))
     start = F.col("at") - F.col("item_at")
     # words before or after the document are null there, and so differ
     same = F.transform("around", lambda word, i: F.coalesce(
-        F.get("ids", start + F.col("first") + i) == word, F.lit(False)).cast("int"))
+        F.get("near", start + F.col("first") + i - F.col("near_at")) == word, F.lit(False)).cast("int"))
     hits = []
     for k in range(scans):
         some = seeds.filter(F.pmod("seed", F.lit(scans)) == k) if scans > 1 else seeds

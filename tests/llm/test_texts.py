@@ -53,6 +53,13 @@ def test_leaks_are_found_wherever_words_are_replaced(make_docs, spark):
     assert {(r.doc_id, r.item_id, r.equal_words) for r in got} == want
 
 
+def test_long_documents_full_of_leaks_need_little_memory(make_docs, spark):
+    # with a copy of the whole document for each of its leaks, these would be 29 GB
+    items = spark.createDataFrame([(1, "common")], "item_id int, text string")
+    got = decontamination.benchmark_leaks(make_docs([(1, "common " * 60_000)]), items).collect()
+    assert [tuple(r) for r in got] == [(1, 1, 1, 0)]
+
+
 def test_mix_meets_weights(make_docs, spark):
     rows = [(i, "text", None, "big" if i % 10 else None) for i in range(20_000)]
     weights = spark.createDataFrame([("big", 1.0), (None, 3.0)], "source string, weight double")
