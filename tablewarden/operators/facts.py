@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
+#: So many rows are compared in one task, which takes a few hundred MB.
+ROWS_PER_TASK = 2_000_000
+
+
 def duplicate_fact_rows(df: DataFrame) -> DataFrame:
     """Rows that occur more than once (all columns equal, nulls equal), with
-    their number of copies."""
-    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    their number of copies.
+
+    Most rows are alone, so counting them before they are dealt out would only
+    fill the memory of the tasks that read large files."""
+    tasks = -(-df.count() // ROWS_PER_TASK)
+    return (df.repartition(max(tasks, 1), *df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") > 1))
 
 

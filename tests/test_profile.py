@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
 from tablewarden.operators import facts as fx
@@ -112,3 +113,11 @@ def test_adaptive_rate_table():
     assert [pf.adaptive_sample_rate(n) for n in
             (0, 1000, 100_000, 1_000_000, 1_000_001, 10 ** 7, 10 ** 8, 100_000_100, 10 ** 9,
              10 ** 10)] == [100, 100, 100, 100, 99, 31, 10, 9, 3, 1]
+
+
+def test_repeated_rows_are_counted_in_as_many_tasks_as_rows_need(spark, monkeypatch):
+    monkeypatch.setattr(fx, "ROWS_PER_TASK", 100)
+    rows = spark.range(1000).selectExpr("id % 600 AS a", "nullif(id % 2, 0) AS b")
+    got = fx.duplicate_fact_rows(rows).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r["a"], r["b"], r["copies"]) for r in got if r["b"]) == [(i, 1, 2) for i in range(1, 400, 2)]
+    assert len(got) == 400 and len({r["task"] for r in got}) > 5
