@@ -85,10 +85,14 @@ def top_matches(items: DataFrame, is_query: Column, k: int) -> DataFrame:
     across, down = n // ITEM_BLOCK + 1, asked // QUERY_BLOCK + 1
 
     def dealt(side: DataFrame, own: int, other: int, cell: Column) -> DataFrame:
-        """Each row in one of ``own`` blocks, once for each of the ``other`` side's blocks."""
+        """Each row in one of ``own`` blocks, once for each of the ``other`` side's blocks.
+
+        The columns are named anew, as Spark loses those of one side if both are the same and not all results are read.
+        """
+        renewed = [F.col(c).alias(c) for c in ("row", "id", "vector")]
         return (side.withColumn("own", F.pmod(F.xxhash64("row"), F.lit(own)))
                 .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(other - 1))))
-                .select(cell.alias("cell"), "row", "id", "vector").repartition(across * down, "cell"))
+                .select(cell.alias("cell"), *renewed).repartition(across * down, "cell"))
 
     def score(block: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         found = []

@@ -52,6 +52,13 @@ def test_few_and_no_items(spark):
     assert matches(spark, [(4, [1]), (4, [2])]) == {(4, 1, 4, 2)}
 
 
+def test_matches_can_be_counted(spark):
+    items = spark.createDataFrame([(i, [i, 1], "x", 1) for i in range(9)], ITEMS)
+    found = top_matches.top_matches(items, F.col("id") % 4 == 0, 3)
+    assert found.count() == 9
+    assert {r[0] for r in found.select("query_id").collect()} == {0, 4, 8}
+
+
 def test_whole_numbers(spark):
     rows = [([0.5, -0.001],), ([1.0, None],), ([float("nan")],), ([float("-inf")],), (None,), ([],)]
     got = spark.createDataFrame(rows, "v array<float>").select(top_matches.whole_numbers(F.col("v"))).collect()
