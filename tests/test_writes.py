@@ -63,6 +63,20 @@ def test_delete_empties_partition(spark, table):
     assert after.filter("load_year = 2022").count() == 0
 
 
+def test_folders_are_listed_from_one_row_per_file(spark, table, monkeypatch):
+    t = spark.read.parquet(table)
+    want = {}
+    for r in t.select("_metadata.file_path").distinct().collect():
+        folder = r.file_path.rsplit("/", 1)[0]
+        want[folder] = min(r.file_path, want.get(folder, r.file_path))
+    asked, collect = [], type(t).collect
+    monkeypatch.setattr(type(t), "collect", lambda df: asked.append(df) or collect(df))
+    assert writes.partition_folders(t) == want
+    grouped = asked[0]._jdf.queryExecution().optimizedPlan().child()
+    rows = spark._jsparkSession.sessionState().executePlan(grouped, asked[0]._jdf.queryExecution().mode())
+    assert rows.toRdd().count() == len(t.inputFiles())
+
+
 def test_update_only_touched_partitions(spark, table):
     files_2019 = set(spark.read.parquet(table).filter("load_year = 2019")
                      .select("_metadata.file_path").distinct().toPandas()["file_path"])
