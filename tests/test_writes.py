@@ -77,6 +77,32 @@ def test_folders_are_listed_from_one_row_per_file(spark, table, monkeypatch):
     assert rows.toRdd().count() == len(t.inputFiles())
 
 
+def test_large_rewrites_keep_files_open_instead_of_sorting(spark, table, monkeypatch):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    own, used, write = spark.conf.get(name), [], writes._writer
+    monkeypatch.setattr(writes, "_writer", lambda *a, **b: used.append(spark.conf.get(name)) or write(*a, **b))
+    before = _multiset(spark.read.parquet(table))
+    writes.delete_rows(spark, table, F.col("account_key") == 1001, ["load_year"])
+    monkeypatch.setattr(writes, "ROWS_PER_OPEN_FILE", 10)
+    writes.delete_rows(spark, table, F.col("department_group_key") == 3, ["load_year"])
+    assert _multiset(spark.read.parquet(table)) == Counter(
+        {k: v for k, v in before.items() if k[0] != 1001 and k[2] != 3})
+    monkeypatch.setattr(writes, "OPEN_COLUMNS", 8)
+    writes.delete_rows(spark, table, F.col("scenario_key") == 2, ["load_year"])
+    assert used == [own, "4", own] and spark.conf.get(name) == own
+    monkeypatch.setattr(writes, "OPEN_COLUMNS", 128)
+    lost = F.when(F.col("scenario_key") == 1, F.raise_error(F.lit("lost")).cast("decimal(18,2)"))
+    with pytest.raises(Exception, match="lost"):
+        writes.update_rows(spark, table, {"amount": lost}, F.col("scenario_key") == 1, ["load_year"])
+    assert used[3] != own and spark.conf.get(name) == own
+    spark.conf.set(name, 3)
+    try:
+        writes.delete_rows(spark, table, F.col("scenario_key") == 1, ["load_year"])
+        assert used[4] == spark.conf.get(name) == "3"
+    finally:
+        spark.conf.unset(name)
+
+
 def test_update_only_touched_partitions(spark, table):
     files_2019 = set(spark.read.parquet(table).filter("load_year = 2019")
                      .select("_metadata.file_path").distinct().toPandas()["file_path"])
